@@ -70,12 +70,22 @@ MEDIAN_MEASURES = ("expected_goals", "expected_assists", "expected_goals_concede
 
 
 def median_profile(history: DataFrame, players: DataFrame, teams: DataFrame,
-                   positions: DataFrame, measures=MEDIAN_MEASURES) -> DataFrame:
+                   positions: DataFrame, measures=MEDIAN_MEASURES,
+                   accuracy: int | None = None) -> DataFrame:
     """Per player of the scoring star: exact medians (an even count gives the
-    mean of the middle two), NULLs skipped."""
+    mean of the middle two), NULLs skipped.
+
+    With ``accuracy`` the medians are ``percentile_approx`` values instead:
+    each is a value of the column whose rank is within about n/accuracy of
+    the median's, computed from a bounded sketch rather than a full sort of
+    every player's rows.
+    """
+    def med(m: str):
+        c = F.col(m).cast("double")
+        return F.median(c) if accuracy is None else F.percentile_approx(c, 0.5, accuracy)
+
     h = with_parsed_measures(dedupe_history(history)).select("element", *STATS_MEASURES)
-    per = h.groupBy("element").agg(*[F.median(F.col(m).cast("double")).alias(m)
-                                     for m in measures])
+    per = h.groupBy("element").agg(*[med(m).alias(m) for m in measures])
     return attach_player_dims(per, players, teams, positions, club_key="team").select(
         "element", "player_position", "now_cost", "web_name", "team_name", *measures)
 

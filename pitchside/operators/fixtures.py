@@ -21,23 +21,27 @@ DEFAULT_LOOKBACK_DAYS = 35
 
 
 def _alias_table(aliases: DataFrame) -> DataFrame:
-    return (aliases.select("league_id", F.col("alias").alias("_alias"),
+    return (aliases.select(F.col("league_id").alias("_alias_league"), F.col("alias").alias("_alias"),
                            F.col("name").alias("_canonical"))
-            .dropDuplicates(["league_id", "_alias"]))
+            .dropDuplicates(["_alias_league", "_alias"]))
 
 
 def remap_column(df: DataFrame, aliases: DataFrame, col: str, out: str | None = None,
                  flag: str | None = None) -> DataFrame:
     """Map ``col`` through the league's aliases (exact, case-sensitive);
-    unmatched names pass through.  Optionally add a boolean ``flag``."""
+    unmatched names pass through.  Optionally add a boolean ``flag``.
+
+    The alias table is one row per (league, alias), so the left join keeps
+    the row count; it is small and planned as a broadcast when its size
+    allows."""
     out = out or col
     a = _alias_table(aliases)
-    joined = df.join(a, (df["league_id"] == a["league_id"]) & (df[col] == a["_alias"]), "left")
-    joined = joined.drop(a["league_id"])
+    joined = df.join(a, (F.col("league_id") == F.col("_alias_league"))
+                     & (F.col(col) == F.col("_alias")), "left")
     if flag:
         joined = joined.withColumn(flag, F.col("_canonical").isNotNull())
     return (joined.withColumn(out, F.coalesce(F.col("_canonical"), F.col(col)))
-            .drop("_alias", "_canonical"))
+            .drop("_alias_league", "_alias", "_canonical"))
 
 
 def feed_names(fixtures: DataFrame) -> DataFrame:
