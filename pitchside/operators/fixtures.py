@@ -106,21 +106,24 @@ def played_fixtures(fixtures: DataFrame, as_of: str = DEFAULT_AS_OF,
                     lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Fixtures with kickoff <= as_of and date(kickoff) >= min_date.
 
-    ``min_date`` is a date, a per-pool table (league_id, season, min_date),
-    or None for date(as_of) - lookback_days.  A fixture exactly at as_of is
+    ``min_date`` is a date, a per-pool table (league_id, season, min_date,
+    plus any extra key columns, which are carried to the output), or None
+    for date(as_of) - lookback_days.  A fixture exactly at as_of is
     both played and upcoming.
     """
     end = _as_of(as_of)
     f = _typed_times(fixtures).where(F.col("kickoff") <= end)
+    extra: list[str] = []
     if isinstance(min_date, DataFrame):
-        f = f.join(min_date.select(*POOL, F.col("min_date").alias("_min_date")), list(POOL), "inner")
+        extra = [c for c in min_date.columns if c not in (*POOL, "min_date")]
+        f = f.join(min_date.withColumnRenamed("min_date", "_min_date"), list(POOL), "inner")
         lower = F.col("_min_date")
     elif min_date is None:
         lower = F.date_sub(F.to_date(end), lookback_days)
     else:
         lower = F.lit(str(min_date)).cast("date")
     return (f.where(F.to_date("kickoff") >= lower)
-            .select("id", "league_id", "season", F.trim("home_team").alias("home_team"),
+            .select("id", "league_id", "season", *extra, F.trim("home_team").alias("home_team"),
                     F.trim("away_team").alias("away_team"),
                     parse_decimal("xg_home").alias("xg_home"),
                     parse_decimal("xg_away").alias("xg_away"), "kickoff"))
@@ -141,13 +144,13 @@ def fixture_strengths(upcoming: DataFrame, teams: DataFrame) -> DataFrame:
                     "home_strength", "away_strength"))
 
 
-def _sides(df: DataFrame, fields: dict[str, tuple[str, str]]) -> DataFrame:
+def _sides(df: DataFrame, fields: dict[str, tuple[str, str]], by: tuple[str, ...] = ()) -> DataFrame:
     """One row per fixture side: ``fields`` maps output name to
     (home-side source, away-side source).  One pass over the input."""
     def side(name: str, i: int) -> Column:
         return F.struct(F.lit(name).alias("side"),
                         *[F.col(src[i]).alias(out) for out, src in fields.items()])
-    return df.select(*POOL, F.inline(F.array(side("home", 0), side("away", 1))))
+    return df.select(*POOL, *by, F.inline(F.array(side("home", 0), side("away", 1))))
 
 
 def fixture_difficulty(strengths: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -172,17 +175,18 @@ def fixture_difficulty(strengths: DataFrame, aliases: DataFrame) -> DataFrame:
             .select(*POOL, "team", "strength_sum", "opponents", "mean_strength"))
 
 
-def team_xg_conceded(played: DataFrame, aliases: DataFrame) -> DataFrame:
+def team_xg_conceded(played: DataFrame, aliases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per club: n_h distinct away opponents and m_h mean away xG at home,
     the same for away matches, and
     team_xgc_per_game = (n_h*m_h + n_a*m_a) / (n_h + n_a).
-    A club needs both a home and an away played fixture."""
+    A club needs both a home and an away played fixture.  ``by`` adds
+    grouping keys (such as a scoring preset) carried by ``played``."""
     sides = _sides(played, {"team": ("home_team", "away_team"),
                             "opponent": ("away_team", "home_team"),
-                            "xg_against": ("xg_away", "xg_home")})
+                            "xg_against": ("xg_away", "xg_home")}, by)
     home = F.col("side") == "home"
     away = F.col("side") == "away"
-    agg = (sides.groupBy(*POOL, "team")
+    agg = (sides.groupBy(*POOL, *by, "team")
            .agg(F.count_distinct(F.when(home, F.col("opponent"))).alias("n_home"),
                 F.avg(F.when(home, F.col("xg_against"))).alias("m_home"),
                 F.count_distinct(F.when(away, F.col("opponent"))).alias("n_away"),
@@ -194,7 +198,7 @@ def team_xg_conceded(played: DataFrame, aliases: DataFrame) -> DataFrame:
                        (F.col("n_home") + F.col("n_away")).cast("double"))
     agg = agg.withColumn("team_xgc_per_game", xgc)
     return (remap_column(agg, aliases, "team")
-            .select(*POOL, "team", F.col("n_home").cast("bigint").alias("n_home"),
+            .select(*POOL, *by, "team", F.col("n_home").cast("bigint").alias("n_home"),
                     F.col("n_away").cast("bigint").alias("n_away"), "team_xgc_per_game"))
 
 

@@ -1,0 +1,62 @@
+"""A keyed table kept current by merging arrivals ("newest fetch wins").
+
+Parquet files are immutable, so each merge writes a new numbered version
+folder (``<path>/version=<n>``) holding the merged table, and readers take
+the highest version.  A merge of version n is a pure function of version
+n-1 and the arrivals, so replaying it (after a lost executor or a restarted
+stream) rewrites the same folder with the same rows: merges are idempotent
+and never apply a row twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitchside.operators.history import merge_current
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions under ``path`` (those with a _SUCCESS marker)."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
+    """The table at ``version`` (default: the latest), or None if empty."""
+    vs = versions(spark, path)
+    if version is not None:
+        vs = [v for v in vs if v <= version]
+    if not vs:
+        return None
+    return spark.read.parquet(f"{path}/version={vs[-1]}")
+
+
+def merge_into(spark: SparkSession, arrivals: DataFrame, path: str,
+               version: int | None = None) -> int:
+    """Merge typed ``arrivals`` into the table at ``path``; returns the
+    version written.  ``version`` (such as a stream's batch id + 1) makes
+    the write replayable: it merges onto the latest version below it and
+    overwrites its own folder."""
+    existing = versions(spark, path)
+    if version is None:
+        version = (existing[-1] + 1) if existing else 1
+    base = read_version(spark, path, version - 1)
+    merged = merge_current(base, arrivals)
+    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return version
