@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.history import (dedupe_history, recent_history,
+from pitchside.operators.history import (dedupe_history, last_rounds, recent_history,
                                          with_parsed_measures)
 from pitchside.operators.stars import (STATS_MEASURES, attach_player_dims, club_by_id,
                                        player_dim, position_dim)
@@ -24,6 +24,12 @@ def points_per_game(history: DataFrame, n: int = 7) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("matches"), F.avg("total_points").alias("mean_ppg")))
 
 
+def points_per_game_current(current: DataFrame, n: int = 7) -> DataFrame:
+    """As ``points_per_game`` over an already current (deduplicated) table."""
+    return (last_rounds(current, n).groupBy("element", *POOL)
+            .agg(F.count(F.lit(1)).alias("matches"), F.avg("total_points").alias("mean_ppg")))
+
+
 def attach_form(history: DataFrame, n: int = 7, name: str | None = None) -> DataFrame:
     """Each recent row with its player's mean points over the window."""
     name = name or f"mean_ppg_{n}"

@@ -10,6 +10,8 @@ and never apply a row twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators.history import merge_current
@@ -48,15 +50,17 @@ def read_version(spark: SparkSession, path: str, version: int | None = None) ->
 
 
 def merge_into(spark: SparkSession, arrivals: DataFrame, path: str,
-               version: int | None = None) -> int:
-    """Merge typed ``arrivals`` into the table at ``path``; returns the
-    version written.  ``version`` (such as a stream's batch id + 1) makes
-    the write replayable: it merges onto the latest version below it and
-    overwrites its own folder."""
+               version: int | None = None,
+               merge: Callable[[DataFrame | None, DataFrame], DataFrame] = merge_current) -> int:
+    """Merge ``arrivals`` into the table at ``path``; returns the version
+    written.  ``version`` (such as a stream's batch id + 1) makes the write
+    replayable: it merges onto the latest version below it and overwrites
+    its own folder.  ``merge(base, arrivals)`` defines the merge; the
+    default keeps the newest fetch per (element, fixture)."""
     existing = versions(spark, path)
     if version is None:
         version = (existing[-1] + 1) if existing else 1
     base = read_version(spark, path, version - 1)
-    merged = merge_current(base, arrivals)
+    merged = merge(base, arrivals)
     merged.write.mode("overwrite").parquet(f"{path}/version={version}")
     return version
