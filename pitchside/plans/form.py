@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.rounding import round_half_even
 from pitchside.operators import features, history, reporting, selection, stars
 from pitchside.operators.selection import SquadRules
+from pitchside.plans.sql_common import CURRENT_HISTORY, recent_sql
 from pitchside.session import run_dir
 from pitchside.sources.tables import Tables
 
@@ -232,3 +233,95 @@ def pool_summary(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["clubs", "players", "gkp", "def", "mid", "fwd", "mng", "history_rows"]
     return out.select(*POOL, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                for c in counts])
+
+
+# -- reference SQL (DuckDB, tables as views by name) --------------------------
+
+RECENT_HISTORY_SQL = f"""WITH {CURRENT_HISTORY}, {recent_sql(7)}
+SELECT element, fixture, league_id, season, round, total_points, minutes FROM recent"""
+
+WINDOW_START_DATE_SQL = f"""WITH {CURRENT_HISTORY}, {recent_sql(5)}
+SELECT league_id, season, min(CAST(substr(kickoff_time, 1, 10) AS DATE)) AS min_date
+FROM recent GROUP BY ALL"""
+
+POINTS_PER_GAME_SQL = f"""WITH {CURRENT_HISTORY}, {recent_sql(7)}
+SELECT element, league_id, season, count(*) AS matches, avg(total_points) AS mean_ppg
+FROM recent GROUP BY ALL"""
+
+ATTACH_FORM_SQL = f"""WITH {CURRENT_HISTORY}, {recent_sql(7)}
+SELECT element, fixture, round, total_points,
+       avg(total_points) OVER (PARTITION BY element) AS mean_ppg_7
+FROM recent"""
+
+FORM_STAR_SQL = f"""WITH {CURRENT_HISTORY}
+SELECT h.element, h.fixture, p.league_id, p.season, h.round, h.total_points, p.web_name,
+       p.now_cost, p.chance_of_playing_next_round, t.name AS team_name,
+       pos.singular_name_short AS player_position, pos.squad_select
+FROM current_history h
+JOIN players p ON p.id = h.element
+JOIN teams t ON t.league_id = p.league_id AND t.season = p.season AND t.code = p.team_code
+JOIN positions pos ON pos.id = p.element_type"""
+
+_FORM_CANDIDATES = f"""{CURRENT_HISTORY}, {recent_sql(7)},
+form AS (SELECT element, avg(total_points) AS mean_ppg_7 FROM recent GROUP BY element),
+cands AS (
+  SELECT f.element, p.league_id, p.season, p.web_name, p.now_cost,
+         pos.singular_name_short AS player_position, t.name AS team_name,
+         p.chance_of_playing_next_round, f.mean_ppg_7
+  FROM form f
+  JOIN players p ON p.id = f.element
+  JOIN teams t ON t.league_id = p.league_id AND t.season = p.season AND t.code = p.team_code
+  JOIN positions pos ON pos.id = p.element_type
+)"""
+
+DISTINCT_CANDIDATES_SQL = f"""WITH {_FORM_CANDIDATES},
+clubs AS (SELECT league_id, season, count(DISTINCT team_name) AS distinct_teams
+          FROM cands GROUP BY ALL)
+SELECT c.*, CAST(k.distinct_teams AS BIGINT) AS distinct_teams
+FROM cands c JOIN clubs k USING (league_id, season)"""
+
+TOP_BY_QUOTA_SQUAD_SQL = f"""WITH {_FORM_CANDIDATES},
+quotas AS (SELECT * FROM (VALUES ('GKP', 2), ('DEF', 5), ('MID', 5), ('FWD', 3)) q(pos, quota)),
+ranked AS (
+  SELECT c.*, q.quota, row_number() OVER (PARTITION BY league_id, season, player_position
+                                          ORDER BY mean_ppg_7 DESC, element) AS rank
+  FROM cands c JOIN quotas q ON q.pos = c.player_position WHERE c.mean_ppg_7 IS NOT NULL
+),
+top AS (SELECT * FROM ranked WHERE rank <= quota),
+filled AS (
+  SELECT league_id, season FROM (
+    SELECT league_id, season, player_position, count(*) AS n, max(quota) AS quota
+    FROM top GROUP BY ALL) WHERE n = quota
+  GROUP BY ALL HAVING count(*) = 4
+)
+SELECT league_id, season, player_position, CAST(rank AS INTEGER) AS rank, element, now_cost,
+       mean_ppg_7
+FROM top WHERE (league_id, season) IN (SELECT (league_id, season) FROM filled)"""
+
+POOL_SUMMARY_SQL = f"""WITH {CURRENT_HISTORY},
+clubs AS (SELECT league_id, season, count(*) AS clubs FROM teams GROUP BY ALL),
+pl AS (
+  SELECT p.league_id, p.season, count(*) AS players,
+         count(*) FILTER (WHERE pos.singular_name_short = 'GKP') AS gkp,
+         count(*) FILTER (WHERE pos.singular_name_short = 'DEF') AS def,
+         count(*) FILTER (WHERE pos.singular_name_short = 'MID') AS mid,
+         count(*) FILTER (WHERE pos.singular_name_short = 'FWD') AS fwd,
+         count(*) FILTER (WHERE pos.singular_name_short = 'MNG') AS mng
+  FROM players p LEFT JOIN positions pos ON pos.id = p.element_type GROUP BY ALL
+),
+hist AS (SELECT league_id, season, count(*) AS history_rows FROM current_history GROUP BY ALL)
+SELECT c.league_id, c.season, CAST(c.clubs AS BIGINT) AS clubs,
+       CAST(coalesce(pl.players, 0) AS BIGINT) AS players,
+       CAST(coalesce(pl.gkp, 0) AS BIGINT) AS gkp, CAST(coalesce(pl.def, 0) AS BIGINT) AS def,
+       CAST(coalesce(pl.mid, 0) AS BIGINT) AS mid, CAST(coalesce(pl.fwd, 0) AS BIGINT) AS fwd,
+       CAST(coalesce(pl.mng, 0) AS BIGINT) AS mng,
+       CAST(coalesce(h.history_rows, 0) AS BIGINT) AS history_rows
+FROM clubs c LEFT JOIN pl USING (league_id, season) LEFT JOIN hist h USING (league_id, season)"""
+
+SEASON_FORM_TABLE_SQL = f"""WITH {CURRENT_HISTORY},
+rounds AS (SELECT DISTINCT league_id, season, round FROM current_history)
+SELECT h.element, r.league_id, r.season, r.round, CAST(count(*) AS BIGINT) AS matches,
+       avg(h.total_points) AS form
+FROM rounds r JOIN current_history h
+  ON h.league_id = r.league_id AND h.season = r.season AND h.round BETWEEN r.round - 6 AND r.round
+GROUP BY ALL"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import scoring
 from pitchside.operators import features, history, stars
+from pitchside.plans.sql_common import CURRENT_HISTORY, TYPED_MEASURES, decimal_sql
 from pitchside.sources.tables import Tables
 
 POOL = ["league_id", "season"]
@@ -100,3 +101,78 @@ def player_lookup(spark: SparkSession, folder: str, element: int | None = None,
         ranked = ranked.where(F.col("rank") <= F.lit(limit))
     return ranked.select("rank", "element", "fixture", "round", "kickoff_time", "minutes",
                          "total_points")
+
+
+# -- reference SQL (DuckDB, tables as views by name) --------------------------
+
+STATS_STAR_SQL = f"""WITH {CURRENT_HISTORY},
+h AS (SELECT element, fixture, round, minutes, total_points, {TYPED_MEASURES}
+      FROM current_history)
+SELECT h.element, h.fixture, p.league_id, p.season, h.round, h.minutes, h.total_points,
+       h.expected_goals, h.expected_assists, h.expected_goals_conceded, p.now_cost,
+       t.name AS team_name, pos.singular_name_short AS player_position
+FROM h JOIN players p ON p.id = h.element
+JOIN teams t ON t.league_id = p.league_id AND t.season = p.season AND t.id = p.team
+JOIN positions pos ON pos.id = p.element_type"""
+
+MEAN_PROFILE_SQL = f"""WITH {CURRENT_HISTORY},
+h AS (SELECT element, minutes, total_points, {TYPED_MEASURES} FROM current_history)
+SELECT h.element, pos.singular_name_short AS player_position, avg(h.minutes) AS minutes,
+       avg(h.total_points) AS total_points, avg(h.expected_goals) AS expected_goals,
+       avg(h.expected_assists) AS expected_assists,
+       avg(h.expected_goals_conceded) AS expected_goals_conceded
+FROM h JOIN players p ON p.id = h.element JOIN positions pos ON pos.id = p.element_type
+GROUP BY ALL"""
+
+MEDIAN_PROFILE_SQL = f"""WITH {CURRENT_HISTORY},
+h AS (SELECT element, minutes, total_points, goals_scored, assists, {TYPED_MEASURES}
+      FROM current_history),
+per AS (
+  SELECT element, median(expected_goals) AS expected_goals,
+         median(expected_assists) AS expected_assists,
+         median(expected_goals_conceded) AS expected_goals_conceded,
+         median(CAST(minutes AS DOUBLE)) AS minutes,
+         median(CAST(total_points AS DOUBLE)) AS total_points,
+         median(CAST(goals_scored AS DOUBLE)) AS goals_scored,
+         median(CAST(assists AS DOUBLE)) AS assists
+  FROM h GROUP BY element
+)
+SELECT per.element, pos.singular_name_short AS player_position, p.now_cost, p.web_name,
+       t.name AS team_name, per.expected_goals, per.expected_assists,
+       per.expected_goals_conceded, per.minutes, per.total_points, per.goals_scored,
+       per.assists
+FROM per JOIN players p ON p.id = per.element
+JOIN teams t ON t.league_id = p.league_id AND t.season = p.season AND t.id = p.team
+JOIN positions pos ON pos.id = p.element_type"""
+
+ENRICH_SCORES_SQL = f"""WITH scored AS ({MEAN_PROFILE_SQL})
+SELECT s.element, s.player_position, s.total_points, p.web_name, p.now_cost,
+       t.name AS team_name
+FROM scored s LEFT JOIN players p ON p.id = s.element
+LEFT JOIN teams t ON t.league_id = p.league_id AND t.season = p.season AND t.id = p.team"""
+
+INDICATOR_FLAGS_SQL = f"""WITH {CURRENT_HISTORY}
+SELECT element, fixture,
+       CAST(CASE WHEN {decimal_sql("expected_goals_conceded")} < 1 THEN 1 ELSE 0 END AS INTEGER)
+         AS exp_cs_ind,
+       CAST(CASE WHEN minutes > 0 THEN 1 ELSE 0 END AS INTEGER) AS played
+FROM current_history"""
+
+APPEARANCE_POINTS_SQL = f"""WITH {CURRENT_HISTORY}
+SELECT element, fixture, minutes,
+       CAST(CASE WHEN minutes >= 60 THEN 2 WHEN minutes > 0 THEN 1 ELSE 0 END AS INTEGER)
+         AS appearance_points
+FROM current_history"""
+
+AVAILABLE_PLAYERS_SQL = """SELECT id, league_id, season, web_name, chance_of_playing_next_round
+FROM players WHERE chance_of_playing_next_round >= 75"""
+
+PLAYER_LOOKUP_SQL = f"""WITH {CURRENT_HISTORY},
+target AS (SELECT element FROM current_history GROUP BY element
+           ORDER BY count(*) DESC, element LIMIT 1),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY round, kickoff_time, fixture) AS INTEGER) AS rank,
+         element, fixture, round, kickoff_time, minutes, total_points
+  FROM current_history WHERE element = (SELECT element FROM target)
+)
+SELECT * FROM ranked WHERE rank <= 20"""
