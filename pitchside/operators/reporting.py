@@ -46,9 +46,12 @@ def squad_report(squad: DataFrame, metric: str = "mean_ppg_7", group_cols=("leag
     per_player = squad.select(*group_cols, position_col, slot_col, block.alias("_block"))
     grouped = (per_player.groupBy(*group_cols)
                .agg(F.collect_list(F.struct(position_col, slot_col, "_block")).alias("_rows")))
+    def of_position(pos: str):
+        return lambda r: r[position_col] == F.lit(pos)
+
     parts = []
     for pos in REPORT_POSITIONS:
-        rows = F.array_sort(F.filter("_rows", lambda r, p=pos: r[position_col] == F.lit(p)))
+        rows = F.array_sort(F.filter("_rows", of_position(pos)))
         parts.append(F.concat(F.lit(f"The {pos}s selected are:\n"),
                               F.array_join(F.transform(rows, lambda r: r["_block"]), ""),
                               F.lit("\n")))

@@ -1,26 +1,22 @@
 """Squad selection under a budget, exact position quotas and a club cap.
 
 Exact selection (``select_optimal``) is a knapsack with two crossing sets of
-count constraints.  Spark does all the work that grows with the input:
+count constraints.  Spark does the work that grows with the input:
 
 1. *Filter*: rows with a NULL metric, cost, club or position, a position
    whose quota is 0, or a cost above the budget can never be picked.
-2. *Within a club*: candidate ``d`` dominates ``c`` when they share a
+2. *Per club and price*: candidate ``d`` dominates ``c`` when they share a
    position, ``d`` costs no more and ``d`` ranks first (metric descending,
-   then cost, then id).  If ``min(quota, cap)`` club-mates dominate ``c``,
-   one of them is always free to replace it, so ``c`` is dropped.  A
-   row_number per (position, club, cost) first bounds the self-join.
-3. *Across clubs*: if ``c``'s dominators span ``quota + (S-1)//cap`` clubs
-   (S = squad size), one of them can replace it without breaking the cap.
-   Only the non-dominated rows of each club (its Pareto front) are needed
-   on the dominator side.
-
-What survives is bounded by clubs x distinct prices per position, whatever
-the number of players or matches.  Each group (pool, or pool and scenario)
-then goes to ``applyInPandas``, which runs an exact dynamic program over
-(position counts x money spent), club by club so the cap holds, and
-reconstructs one optimal squad.  Metrics are quantised to integers
-(millionths) so that sums and ties are exact.
+   then cost, then id).  At one exact price only the best
+   ``min(quota, cap)`` of a club can be needed, so a window keeps those.
+   What remains per group is bounded by clubs x prices x cap, whatever the
+   number of players or matches.
+
+Each group (a pool, or a pool and scenario) then goes to ``applyInPandas``,
+which first drops rows by two more dominance rules (``dominance_prune``),
+then runs an exact dynamic program over (position counts x money spent),
+club by club so the cap holds, and reconstructs one optimal squad.
+Metrics are quantised to integers (millionths) so sums and ties are exact.
 """
 
 from __future__ import annotations
@@ -76,64 +72,102 @@ def _quota_for(position: Column) -> Column:
     return expr
 
 
-def _ranks_before(d: str, c: str) -> Column:
-    """Row ``d`` ranks before row ``c``: metric desc, cost asc, id asc."""
-    dm, cm = F.col(f"{d}_mq"), F.col(f"{c}_mq")
-    dc, cc = F.col(f"{d}_cost"), F.col(f"{c}_cost")
-    di, ci = F.col(f"{d}_id"), F.col(f"{c}_id")
-    return (dm > cm) | ((dm == cm) & ((dc < cc) | ((dc == cc) & (di < ci))))
+def spread_groups(df: DataFrame, groups: list[str]) -> DataFrame:
+    """Hash-partition by the group keys into ``spark.sql.shuffle.partitions``
+    partitions.
+
+    After pruning the rows are few but each group's search is CPU-bound;
+    left to adaptive execution, the small shuffle would be coalesced into
+    one partition and every group solved in turn by a single task.  An
+    explicit partition count is kept as is, so the groups are searched in
+    parallel, and the grouped function reuses this partitioning without
+    another exchange.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *groups)
 
 
-def prune_candidates(cands: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Drop candidates that cannot be needed in some optimal squad.
+def prune_candidates(cands: DataFrame, group_cols: list[str],
+                     max_keep: int | None = None) -> DataFrame:
+    """Rows that can be needed in some optimal squad, by the rule Spark
+    applies at scale (the dominance rules over what remains run per group,
+    in ``dominance_prune``).
 
     ``cands`` carries ``_id, _pos, _team, _cost, _mq`` and the settings
-    columns.  Returns the survivors with the same columns.
+    columns.  Rows with a NULL metric, cost, club or position, a position
+    whose quota is 0, or a cost above the budget are dropped.  At one exact
+    price only the best ``min(quota, cap)`` of a club can matter (any other
+    is dominated by that many club-mates), which bounds a group by clubs x
+    prices x cap whatever the number of players.  ``max_keep``, a literal
+    upper bound of ``min(quota, cap)``, lets Spark apply that limit inside
+    each task before the shuffle, so a club with very many players at one
+    price does not make a skewed partition.
     """
-    squad_size = sum(F.col(qc) for qc in QUOTA_COLS)
     base = (cands
             .withColumn("_q", _quota_for(F.col("_pos")))
             .where(F.col("_mq").isNotNull() & F.col("_cost").isNotNull()
                    & F.col("_team").isNotNull() & F.col("_pos").isNotNull()
                    & (F.col("_q") > 0) & (F.col("_cost") <= F.col("_budget")))
-            .withColumn("_k", F.least(F.col("_q"), F.col("_cap")))
-            .withColumn("_kk", F.col("_q") + F.floor((squad_size - 1) / F.col("_cap"))))
-
-    # Rule 2a: at one exact price, only the best k of a club can matter.
+            .withColumn("_k", F.least(F.col("_q"), F.col("_cap"))))
     w = Window.partitionBy(*group_cols, "_pos", "_team", "_cost").orderBy(
         F.col("_mq").desc(), F.col("_id").asc())
-    capped = base.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("_k"))
-    capped = capped.drop("_rn")
-
-    # Rule 2b: dominated by at least k club-mates.
-    keys = [*group_cols, "_pos", "_team"]
-    c = capped.select(*keys, F.col("_id").alias("c_id"), F.col("_cost").alias("c_cost"),
-                      F.col("_mq").alias("c_mq"))
-    d = capped.select(*keys, F.col("_id").alias("d_id"), F.col("_cost").alias("d_cost"),
-                      F.col("_mq").alias("d_mq"))
-    within = (c.join(d, keys, "inner")
-              .where((F.col("d_cost") <= F.col("c_cost")) & _ranks_before("d", "c"))
-              .groupBy(*group_cols, F.col("c_id").alias("_id"))
-              .agg(F.count(F.lit(1)).alias("_dom")))
-    survivors = (capped.join(within, [*group_cols, "_id"], "left")
-                 .withColumn("_dom", F.coalesce(F.col("_dom"), F.lit(0)))
-                 .where(F.col("_dom") < F.col("_k")))
-
-    # Rule 3: dominators spanning at least K clubs.  A club dominates c iff a
-    # member of its Pareto front (rows no club-mate dominates) does.
-    pkeys = [*group_cols, "_pos"]
-    front = survivors.where(F.col("_dom") == 0).select(
-        *pkeys, F.col("_team").alias("d_team"), F.col("_id").alias("d_id"),
-        F.col("_cost").alias("d_cost"), F.col("_mq").alias("d_mq"))
-    cc = survivors.select(*pkeys, F.col("_id").alias("c_id"), F.col("_cost").alias("c_cost"),
-                          F.col("_mq").alias("c_mq"))
-    across = (cc.join(front, pkeys, "inner")
-              .where((F.col("d_cost") <= F.col("c_cost")) & _ranks_before("d", "c"))
-              .groupBy(*group_cols, F.col("c_id").alias("_id"))
-              .agg(F.count_distinct("d_team").alias("_clubs")))
-    return (survivors.join(across, [*group_cols, "_id"], "left")
-            .where(F.coalesce(F.col("_clubs"), F.lit(0)) < F.col("_kk"))
-            .drop("_clubs", "_dom", "_q", "_k", "_kk"))
+    ranked = base.withColumn("_rn", F.row_number().over(w))
+    keep = F.col("_rn") <= F.col("_k")
+    if max_keep is not None:
+        keep = keep & (F.col("_rn") <= F.lit(int(max_keep)))
+    return ranked.where(keep).drop("_rn", "_q", "_k")
+
+
+def dominance_prune(pos_idx: np.ndarray, team_idx: np.ndarray, costs: np.ndarray,
+                    values: np.ndarray, ids: np.ndarray, quotas: list[int],
+                    cap: int) -> np.ndarray:
+    """Boolean mask of the rows kept by the two dominance rules.
+
+    Row ``d`` dominates row ``c`` when they share a position, ``d`` costs
+    no more and ``d`` ranks first (metric descending, then cost, then id).
+
+    * Within a club: if at least ``min(quota, cap)`` club-mates dominate
+      ``c``, one of them is always free to replace it.
+    * Across clubs: if ``c``'s dominators span ``quota + (S-1)//cap`` clubs
+      (S = squad size), at most ``quota-1`` of those clubs have all their
+      dominators already picked and at most ``(S-1)//cap`` clubs are full,
+      so one dominator can replace ``c``.
+
+    A replacement never lowers the total, so some optimal squad survives.
+    Per position, a running minimum of cost per club along the rank order
+    answers "club T has a dominator of c" in O(clubs * rows).
+    """
+    keep = np.zeros(len(costs), dtype=bool)
+    size = sum(quotas)
+    big = np.iinfo(np.int64).max
+    for p, q in enumerate(quotas):
+        rows = np.flatnonzero(pos_idx == p)
+        if q == 0 or rows.size == 0:
+            continue
+        order = rows[np.lexsort((ids[rows], costs[rows], -values[rows]))]
+        c_cost = costs[order]
+        teams, t_of = np.unique(team_idx[order], return_inverse=True)
+        per_team = np.full((teams.size, order.size), big, dtype=np.int64)
+        per_team[t_of, np.arange(order.size)] = c_cost
+        # before[t, i]: cheapest cost of club t among the rows ranked before i.
+        before = np.minimum.accumulate(per_team, axis=1)
+        before = np.concatenate([np.full((teams.size, 1), big, dtype=np.int64),
+                                 before[:, :-1]], axis=1)
+        clubs = (before <= c_cost[None, :]).sum(axis=0)
+        ok = clubs < q + (size - 1) // cap
+        k = min(q, cap)
+        for t in range(teams.size):
+            members = np.flatnonzero(t_of == t)
+            if members.size <= k:
+                continue
+            mc = c_cost[members]
+            # Members are in rank order: the dominators of member i are the
+            # earlier members costing no more.
+            earlier = np.tril(np.ones((members.size, members.size), dtype=bool), -1)
+            dominated_by = (earlier & (mc[None, :] <= mc[:, None])).sum(axis=1)
+            ok[members[dominated_by >= k]] = False
+        keep[order[ok]] = True
+    return keep
 
 
 # ---------------------------------------------------------------------------
@@ -222,6 +256,11 @@ def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
     budget, cap = int(pdf["_budget"].iloc[0]), int(pdf["_cap"].iloc[0])
     pos_idx = pdf["_pos"].map({p: i for i, p in enumerate(POSITION_ORDER)}).to_numpy()
     team_idx = pd.factorize(pdf["_team"])[0]
+    keep = dominance_prune(pos_idx.astype(np.int64), team_idx, pdf["_cost"].to_numpy(np.int64),
+                           pdf["_mq"].to_numpy(np.int64), pdf["_id"].to_numpy(np.int64),
+                           quotas, cap)
+    pdf = pdf[keep].reset_index(drop=True)
+    pos_idx, team_idx = pos_idx[keep], team_idx[keep]
     chosen = solve_squad(pdf["_cost"].to_numpy(dtype=np.int64),
                          pdf["_mq"].to_numpy(dtype=np.int64), pos_idx.astype(np.int64),
                          team_idx, quotas, budget, cap)
@@ -261,7 +300,11 @@ def select_optimal(candidates: DataFrame, metric: str, group_cols=("league_id",
     df, extra = _prepare(candidates, metric, cost_col, position_col, team_col, id_col,
                          rules, scenarios, metric_name)
     groups = [*group_cols, *extra]
-    survivors = prune_candidates(df, groups)
+    max_keep = None
+    if scenarios is None:
+        r = rules or SquadRules()
+        max_keep = max([min(q, r.team_cap) for q in r.quotas.values()] + [0])
+    survivors = spread_groups(prune_candidates(df, groups, max_keep), groups)
     ship_package(candidates.sparkSession)
     chosen = survivors.groupBy(*groups).applyInPandas(_solve_group, schema=survivors.schema)
     helper = ["_id", "_pos", "_team", "_cost", "_mq", *QUOTA_COLS, "_budget", "_cap"]
@@ -316,7 +359,8 @@ def select_greedy(candidates: DataFrame, metric: str, group_cols=("league_id", "
             .drop("_rn", "_q"))
     schema = StructType([*kept.schema.fields, StructField("pick", IntegerType())])
     ship_package(candidates.sparkSession)
-    picked = kept.groupBy(*groups).applyInPandas(_greedy_group, schema=schema)
+    picked = spread_groups(kept, groups).groupBy(*groups).applyInPandas(_greedy_group,
+                                                                        schema=schema)
     helper = ["_id", "_pos", "_team", "_cost", "_mq", *QUOTA_COLS, "_budget", "_cap"]
     return picked.drop(*helper)
 

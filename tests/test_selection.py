@@ -127,3 +127,32 @@ def test_order_slots_unknown_last(spark):
     out = selection.order_slots(df.withColumn("league_id", F.lit(1)).withColumn("season", F.lit("s")),
                                 "m").orderBy("slot").toPandas()
     assert out.element.tolist() == [5, 3, 2, 4, 1]
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_dominance_prune_keeps_optimum(seed):
+    """Solving the pruned rows reaches the optimum of all rows, on pools
+    with many ties, one dominant club and tight budgets."""
+    rng = random.Random(1000 + seed)
+    quotas = {"GKP": 1, "DEF": 3, "MID": 2, "FWD": 1}
+    q = [quotas.get(p, 0) for p in selection.POSITION_ORDER]
+    n_teams = rng.choice([2, 3, 5])
+    rows = []
+    for _ in range(rng.randint(15, 40)):
+        team = 0 if rng.random() < 0.4 else rng.randrange(n_teams)
+        metric = rng.choice([1, 2, 2, 3]) if seed % 2 else rng.randint(0, 30)
+        rows.append((rng.choice(POS), team, rng.choice([4, 5, 5, 6, 8]), metric))
+    budget, cap = rng.randint(28, 50), rng.choice([1, 2, 3])
+    pidx = np.array([selection.POSITION_ORDER.index(r[0]) for r in rows])
+    teams = np.array([r[1] for r in rows])
+    costs = np.array([r[2] for r in rows], dtype=np.int64)
+    values = np.array([r[3] for r in rows], dtype=np.int64)
+    ids = np.arange(len(rows), dtype=np.int64)
+    full = solve_squad(costs, values, pidx, teams, q, budget, cap)
+    keep = selection.dominance_prune(pidx, teams, costs, values, ids, q, cap)
+    pruned = solve_squad(costs[keep], values[keep], pidx[keep], teams[keep], q, budget, cap)
+    if full is None:
+        assert pruned is None
+    else:
+        assert pruned is not None
+        assert values[keep][pruned].sum() == values[full].sum()
