@@ -184,6 +184,20 @@ def solve_squad(costs: np.ndarray, values: np.ndarray, pos_idx: np.ndarray,
     one at a time with a per-club count dimension, so the cap is exact.
     """
     n_pos = len(quotas)
+    # Every squad holds exactly quotas[p] players of position p, so paying
+    # each position's cheapest price up front and charging only the excess
+    # leaves the choice unchanged and shrinks the money axis.
+    floors = np.zeros(n_pos, dtype=np.int64)
+    for p, q in enumerate(quotas):
+        if q > 0:
+            priced = costs[pos_idx == p]
+            if priced.size < q:
+                return None
+            floors[p] = priced.min()
+    budget = int(budget - sum(int(q) * int(f) for q, f in zip(quotas, floors)))
+    if budget < 0:
+        return None
+    costs = costs - floors[pos_idx]
     shape = tuple(q + 1 for q in quotas) + (budget + 1,)
     neg = np.iinfo(np.int64).min // 4
     table = np.full(shape, neg, dtype=np.int64)

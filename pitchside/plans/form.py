@@ -15,7 +15,7 @@ from pitchside.functions.rounding import round_half_even
 from pitchside.operators import features, history, reporting, selection, stars
 from pitchside.operators.selection import SquadRules
 from pitchside.plans.sql_common import CURRENT_HISTORY, recent_sql
-from pitchside.session import run_dir
+from pitchside.session import run_dir, shared_dir
 from pitchside.sources.tables import Tables
 
 POOL = ["league_id", "season"]
@@ -130,7 +130,9 @@ def top_by_quota_squad(spark: SparkSession, folder: str) -> DataFrame:
 def selection_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per pool: optimal vs greedy total, greedy cost and whether it fits the budget."""
     t = Tables(spark, folder)
-    cands = form_candidate_rows(t)
+    shared_dir(spark)
+    # Both selections read the same candidates; materialise them once.
+    cands = form_candidate_rows(t).checkpoint()
     pools = cands.select(*POOL).distinct()
     opt = (selection.select_optimal(cands, FORM_METRIC).groupBy(*POOL)
            .agg(F.sum(FORM_METRIC).alias("optimal_total")))
@@ -169,7 +171,10 @@ def squad_changes_since_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers from the latest saved form squad of each pool to the newly
     selected form squad: one row per player out or in."""
     t = Tables(spark, folder)
-    new = optimal_form_squad(t).select(*POOL, "element", "player_position", "team_name")
+    shared_dir(spark)
+    # The new squad feeds both directions; materialise it once.
+    new = optimal_form_squad(t).select(*POOL, "element", "player_position",
+                                       "team_name").checkpoint()
     saved = t.saved_squads.where(F.col("scenario") == F.lit("form_default"))
     latest = saved.groupBy(*POOL).agg(F.max("snapshot_date").alias("snapshot_date"))
     old = saved.join(latest, [*POOL, "snapshot_date"], "inner").select(
