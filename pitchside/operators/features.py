@@ -53,10 +53,13 @@ def form_candidates(history: DataFrame, players: DataFrame, teams: DataFrame,
 
 
 def distinct_candidates(candidates: DataFrame) -> DataFrame:
-    """Candidates plus, on every row, the pool's number of distinct clubs."""
-    return candidates.withColumn(
-        "distinct_teams",
-        F.size(F.collect_set("team_name").over(Window.partitionBy(*POOL))).cast("bigint"))
+    """Candidates plus, on every row, the pool's number of distinct clubs.
+
+    The count is a grouped aggregate (one row per pool) joined back, so a
+    pool with very many players is never gathered into one task."""
+    clubs = (candidates.groupBy(*POOL)
+             .agg(F.count_distinct("team_name").cast("bigint").alias("distinct_teams")))
+    return candidates.join(clubs, list(POOL), "inner")
 
 
 def mean_profile(history: DataFrame, players: DataFrame, positions: DataFrame) -> DataFrame:

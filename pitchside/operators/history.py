@@ -38,6 +38,14 @@ def dedupe_history(history: DataFrame) -> DataFrame:
     return latest_per_key(history, HISTORY_KEY, [F.col("fetched_at").desc()] + tie)
 
 
+def pool_rounds(history: DataFrame, by: tuple[str, ...] = POOL) -> DataFrame:
+    """Per (pool, round): the earliest kickoff date.  A narrow scan (four
+    columns) with a map-side partial aggregate; the result has one row per
+    round of each pool.  Repeats and corrections share their kickoff, so
+    raw rows give the same dates as current ones."""
+    return history.groupBy(*by, "round").agg(F.min(kickoff_date("kickoff_time")).alias("first_day"))
+
+
 def pool_max_round(history: DataFrame, by: tuple[str, ...] = POOL) -> DataFrame:
     """Largest round per pool, over all rows of the pool."""
     return history.groupBy(*by).agg(F.max("round").alias("_max_round"))
