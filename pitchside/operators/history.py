@@ -67,8 +67,14 @@ def last_rounds(history: DataFrame, n: int | None, by: tuple[str, ...] = POOL,
 
 
 def recent_history(history: DataFrame, n: int = 7) -> DataFrame:
-    """Deduplicated history in each pool's last ``n`` rounds."""
-    return last_rounds(dedupe_history(history), n, max_source=history)
+    """Deduplicated history in each pool's last ``n`` rounds.
+
+    All rows of one (element, fixture) describe the same match and so share
+    its round; the round filter therefore runs *before* the deduplicating
+    shuffle, which then moves only the window's rows instead of the whole
+    history.
+    """
+    return dedupe_history(last_rounds(history, n))
 
 
 def with_parsed_measures(df: DataFrame, measures=MEASURES) -> DataFrame:

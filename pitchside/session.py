@@ -77,13 +77,18 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per context).
 
     Grouped pandas functions are pickled by reference, so executors must be
-    able to import ``pitchside``.  A zip of the package is added with
-    ``addPyFile``; where the package is installed on the executors this is
-    harmless.
+    able to import ``pitchside``.  In local mode a zip of the package is
+    added with ``addPyFile``; on a cluster the package must be installed on
+    the executors (as any job dependency), and this does nothing.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
+    if not (sc.master or "").startswith("local"):
+        # On a cluster the package is installed on the executors; nothing is
+        # staged on the driver's local disk.
+        _SHIPPED.add(id(sc))
+        return
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
