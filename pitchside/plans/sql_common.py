@@ -49,3 +49,27 @@ FIXTURES = """fx AS (
 ), aliases AS (
   SELECT DISTINCT league_id, alias, name FROM team_aliases
 )"""
+
+
+PLAYER_DOCS = """docs AS (
+  SELECT doc_id, element, league_id, season, fetched_at, status, body,
+         CASE WHEN status <> 200 THEN 'status'
+              WHEN body IS NULL THEN 'null_body'
+              WHEN NOT json_valid(body)
+                   OR coalesce(json_type(body, '$.history'), '') <> 'ARRAY' THEN 'invalid_json'
+         END AS reason
+  FROM player_docs
+), newest AS (
+  SELECT * FROM docs WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY element, league_id, season
+                             ORDER BY fetched_at DESC, doc_id DESC) = 1
+), items AS (
+  SELECT n.league_id, n.season, n.fetched_at,
+         unnest(from_json(json_extract(n.body, '$.history'),
+           '[{"element": "BIGINT", "fixture": "BIGINT", "opponent_team": "BIGINT",
+              "was_home": "BOOLEAN", "round": "INTEGER", "kickoff_time": "VARCHAR",
+              "minutes": "INTEGER", "total_points": "INTEGER", "bonus": "INTEGER",
+              "value": "INTEGER", "expected_goals": "VARCHAR", "expected_assists": "VARCHAR",
+              "expected_goals_conceded": "VARCHAR"}]')) AS h
+  FROM newest n
+)"""
