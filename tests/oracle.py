@@ -49,7 +49,7 @@ def assert_same(spark_df: pd.DataFrame, duck_df: pd.DataFrame, rel: float = 1e-9
                 abs_tol: float = 1e-9) -> None:
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in duck_df.columns]
-    assert not missing, f"columns missing from reference: {missing}"
+    assert not missing, f"columns missing from the SQL result: {missing}"
     a, b = rows(spark_df, cols), rows(duck_df, cols)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for ra, rb in zip(a, b):
