@@ -1,66 +1,126 @@
 """A keyed table kept current by merging arrivals ("newest fetch wins").
 
-Parquet files are immutable, so each merge writes a new numbered version
-folder (``<path>/version=<n>``) holding the merged table, and readers take
-the highest version.  A merge of version n is a pure function of version
-n-1 and the arrivals, so replaying it (after a lost executor or a restarted
-stream) rewrites the same folder with the same rows: merges are idempotent
-and never apply a row twice.
+Parquet files are immutable, so the table is stored as versions per pool:
+
+    <path>/pool=<pool hash>/version=<n>/part-*.parquet
+    <path>/_commits/version=<n>/            (written once version n is complete)
+
+A merge that writes version n reads, for each pool present in the
+arrivals, that pool's latest committed version below n, merges, and writes
+``version=n`` for those pools only (dynamic partition overwrite), so its
+cost follows the pools it touches, not the whole table.  Readers take each
+pool's latest committed version.  Version n is a pure function of the
+earlier versions and the arrivals, so replaying it (after a lost executor
+or a restarted stream) rewrites the same folders with the same rows: no row
+is lost or applied twice, and a half-written version is never read because
+its commit marker is missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.operators.history import merge_current
 
+POOL = ("league_id", "season")
+COMMITS = "_commits"
+
+
+def pool_hash(cols=POOL) -> Column:
+    """The partition key of a pool (a 64-bit hash of its key columns)."""
+    return F.xxhash64(*[F.col(c) for c in cols])
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
+    return p.getFileSystem(conf), p, jvm
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions under ``path`` (those with a _SUCCESS marker)."""
-    fs, root = _fs(spark, path)
+def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
+    """(value, full path) of the sub-folders named ``prefix=value``."""
+    fs, root, _ = _fs(spark, path)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
+        if status.isDirectory() and name.startswith(prefix + "="):
+            out.append((name.split("=", 1)[1], status.getPath().toString()))
+    return out
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions of the table, ascending."""
+    out = []
+    for value, full in _children(spark, f"{path}/{COMMITS}", "version"):
+        fs, p, jvm = _fs(spark, full)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            out.append(int(value))
     return sorted(out)
 
 
-def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
-    """The table at ``version`` (default: the latest), or None if empty."""
-    vs = versions(spark, path)
-    if version is not None:
-        vs = [v for v in vs if v <= version]
-    if not vs:
+def commit(spark: SparkSession, path: str, version: int) -> None:
+    """Mark ``version`` complete: readers start to see it."""
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/{COMMITS}/version={version}")
+
+
+def latest_folders(spark: SparkSession, path: str, upto: int | None = None,
+                   pools: set[int] | None = None, allow: int | None = None) -> list[str]:
+    """Per pool, the folder of its latest committed version (<= ``upto``);
+    ``allow`` also admits that one uncommitted version (the one being
+    written by the caller)."""
+    ok = set(versions(spark, path))
+    if allow is not None:
+        ok.add(allow)
+    folders = []
+    for pool, pool_dir in _children(spark, path, "pool"):
+        if pools is not None and int(pool) not in pools:
+            continue
+        vs = [(int(v), full) for v, full in _children(spark, pool_dir, "version")
+              if int(v) in ok and (upto is None or int(v) <= upto)]
+        if vs:
+            folders.append(max(vs)[1])
+    return folders
+
+
+def read_version(spark: SparkSession, path: str, version: int | None = None,
+                 pools: set[int] | None = None, allow: int | None = None) -> DataFrame | None:
+    """The table as of ``version`` (default: latest), or None if empty."""
+    folders = latest_folders(spark, path, version, pools, allow)
+    if not folders:
         return None
-    return spark.read.parquet(f"{path}/version={vs[-1]}")
+    return spark.read.parquet(*folders)
+
+
+def touched_pools(arrivals: DataFrame, cols=POOL) -> set[int]:
+    """Pool keys present in ``arrivals`` (a small distinct list)."""
+    return {r[0] for r in arrivals.select(pool_hash(cols).alias("_p")).distinct().collect()}
 
 
 def merge_into(spark: SparkSession, arrivals: DataFrame, path: str,
                version: int | None = None,
-               merge: Callable[[DataFrame | None, DataFrame], DataFrame] = merge_current) -> int:
+               merge: Callable[[DataFrame | None, DataFrame], DataFrame] = merge_current,
+               pool_cols=POOL, auto_commit: bool = True) -> int:
     """Merge ``arrivals`` into the table at ``path``; returns the version
-    written.  ``version`` (such as a stream's batch id + 1) makes the write
-    replayable: it merges onto the latest version below it and overwrites
-    its own folder.  ``merge(base, arrivals)`` defines the merge; the
-    default keeps the newest fetch per (element, fixture)."""
-    existing = versions(spark, path)
+    written.  ``merge(base, arrivals)`` combines the touched pools' current
+    rows with the arrivals (default: newest fetch per (element, fixture)).
+    With ``version`` given (such as a stream's batch id + 1) the write is
+    replayable; ``auto_commit=False`` leaves the commit to the caller."""
     if version is None:
-        version = (existing[-1] + 1) if existing else 1
-    base = read_version(spark, path, version - 1)
-    merged = merge(base, arrivals)
-    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
+        done = versions(spark, path)
+        version = (done[-1] + 1) if done else 1
+    pools = touched_pools(arrivals, pool_cols)
+    if pools:
+        base = read_version(spark, path, version - 1, pools)
+        merged = merge(base, arrivals)
+        (merged.withColumn("pool", pool_hash(pool_cols)).withColumn("version", F.lit(version))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pool", "version").parquet(path))
+    if auto_commit:
+        commit(spark, path, version)
     return version

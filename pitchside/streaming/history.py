@@ -9,8 +9,8 @@ no row is lost or applied twice.  Progress is kept in the stream's
 checkpoint folder.
 
 Derived tables (form, round totals) are recomputed per batch only for the
-pools or rounds the batch touched, from the current table, and merged with
-the previous version of the derived table.
+pools the batch touched, from the current table; every table is stored per
+pool, so a batch rewrites only the pools it touched.
 """
 
 from __future__ import annotations
@@ -46,35 +46,41 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
         query.awaitTermination()
 
 
-def _replace_groups(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """A merge that replaces every group of ``keys`` present in the
-    arrivals and keeps the other groups of the base table."""
-    def merge(base: DataFrame | None, fresh: DataFrame) -> DataFrame:
-        if base is None:
-            return fresh
-        return base.join(fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)
-    return merge
+def _replace(base: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """A merge for derived tables: the touched pools' rows are recomputed
+    whole, so the fresh rows replace them."""
+    return fresh
 
 
 def history_merge_handler(spark: SparkSession, current: str,
                           form: str | None = None, round_points: str | None = None,
                           form_rounds: int = 7) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler: merge the batch into ``current`` and
-    refresh the derived ``form`` and ``round_points`` tables."""
+    refresh the derived ``form`` and ``round_points`` tables for the pools
+    the batch touched.  All three tables are written as version
+    ``batch_id + 1`` and committed together at the end, so a replayed batch
+    rewrites the same versions."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        current_table.merge_into(spark, history.current_history(batch), current, version)
-        cur = current_table.read_version(spark, current, version)
-        if form:
-            pools = batch.select(*POOL).distinct()
-            fresh = features.points_per_game_current(cur.join(pools, POOL, "left_semi"),
-                                                     form_rounds)
-            current_table.merge_into(spark, fresh, form, version, _replace_groups(POOL))
-        if round_points:
-            rounds = batch.select(*POOL, "round").distinct()
-            fresh = round_totals(cur.join(rounds, [*POOL, "round"], "left_semi"))
-            current_table.merge_into(spark, fresh, round_points, version,
-                                     _replace_groups([*POOL, "round"]))
+        batch = batch.persist()
+        arrivals = history.current_history(batch)
+        pools = current_table.touched_pools(arrivals)
+        current_table.merge_into(spark, arrivals, current, version, auto_commit=False)
+        written = [current]
+        if pools and (form or round_points):
+            cur = current_table.read_version(spark, current, version, pools, allow=version)
+            if form:
+                fresh = features.points_per_game_current(cur, form_rounds)
+                current_table.merge_into(spark, fresh, form, version, _replace,
+                                         auto_commit=False)
+                written.append(form)
+            if round_points:
+                current_table.merge_into(spark, round_totals(cur), round_points, version,
+                                         _replace, auto_commit=False)
+                written.append(round_points)
+        for path in written:
+            current_table.commit(spark, path, version)
+        batch.unpersist()
     return handle
 
 
