@@ -105,16 +105,20 @@ def touched_pools(arrivals: DataFrame, cols=POOL) -> set[int]:
 def merge_into(spark: SparkSession, arrivals: DataFrame, path: str,
                version: int | None = None,
                merge: Callable[[DataFrame | None, DataFrame], DataFrame] = merge_current,
-               pool_cols=POOL, auto_commit: bool = True) -> int:
+               pool_cols=POOL, auto_commit: bool = True,
+               pools: set[int] | None = None) -> int:
     """Merge ``arrivals`` into the table at ``path``; returns the version
     written.  ``merge(base, arrivals)`` combines the touched pools' current
     rows with the arrivals (default: newest fetch per (element, fixture)).
     With ``version`` given (such as a stream's batch id + 1) the write is
-    replayable; ``auto_commit=False`` leaves the commit to the caller."""
+    replayable; ``auto_commit=False`` leaves the commit to the caller.
+    ``pools`` (from ``touched_pools`` of the raw input) saves computing the
+    arrivals once more just to list their pools."""
     if version is None:
         done = versions(spark, path)
         version = (done[-1] + 1) if done else 1
-    pools = touched_pools(arrivals, pool_cols)
+    if pools is None:
+        pools = touched_pools(arrivals, pool_cols)
     if pools:
         base = read_version(spark, path, version - 1, pools)
         merged = merge(base, arrivals)

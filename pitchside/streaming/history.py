@@ -64,8 +64,9 @@ def history_merge_handler(spark: SparkSession, current: str,
         version = batch_id + 1
         batch = batch.persist()
         arrivals = history.current_history(batch)
-        pools = current_table.touched_pools(arrivals)
-        current_table.merge_into(spark, arrivals, current, version, auto_commit=False)
+        pools = current_table.touched_pools(batch)
+        current_table.merge_into(spark, arrivals, current, version, auto_commit=False,
+                                 pools=pools)
         written = [current]
         if pools and (form or round_points):
             cur = current_table.read_version(spark, current, version, pools, allow=version)
