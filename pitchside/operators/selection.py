@@ -293,10 +293,25 @@ def _prepare(candidates: DataFrame, metric: str, cost_col: str, position_col: st
     })
     if scenarios is None:
         return df.withColumns((rules or SquadRules()).columns()), []
-    settings = scenario_settings(scenarios)
-    df = df.withColumn("_metric_name", F.lit(metric_name or metric))
-    df = df.join(settings.withColumnRenamed("metric", "_metric_name"), "_metric_name", "inner")
-    return df.drop("_metric_name"), ["scenario"]
+    # The scenario table is a handful of settings rows: read the ones for
+    # this metric and give every candidate one row per scenario with an
+    # inline array (a generator, not a join against the candidates).
+    wanted = (scenario_settings(scenarios)
+              .where(F.col("metric") == F.lit(metric_name or metric)).drop("metric").collect())
+    if not wanted:
+        return (df.withColumns({"scenario": F.lit(None).cast("string"),
+                                **SquadRules().columns()}).where(F.lit(False)), ["scenario"])
+    fields = list(wanted[0].asDict())
+    settings = F.array(*[F.struct(*[F.lit(row[f]).alias(f) for f in fields]) for row in wanted])
+    return df.select("*", F.inline(settings)), ["scenario"]
+
+
+def _scenario_keep_bound(scenarios: DataFrame, metric: str) -> int | None:
+    """The largest min(quota, cap) over the scenarios of ``metric``."""
+    rows = (scenario_settings(scenarios).where(F.col("metric") == F.lit(metric))
+            .select(F.max(F.greatest(*[F.least(F.col(qc), F.col("_cap"))
+                                       for qc in QUOTA_COLS])).alias("k")).collect())
+    return rows[0]["k"] if rows else None
 
 
 def select_optimal(candidates: DataFrame, metric: str, group_cols=("league_id", "season"),
@@ -314,10 +329,11 @@ def select_optimal(candidates: DataFrame, metric: str, group_cols=("league_id",
     df, extra = _prepare(candidates, metric, cost_col, position_col, team_col, id_col,
                          rules, scenarios, metric_name)
     groups = [*group_cols, *extra]
-    max_keep = None
     if scenarios is None:
         r = rules or SquadRules()
         max_keep = max([min(q, r.team_cap) for q in r.quotas.values()] + [0])
+    else:
+        max_keep = _scenario_keep_bound(scenarios, metric_name or metric)
     survivors = spread_groups(prune_candidates(df, groups, max_keep), groups)
     ship_package(candidates.sparkSession)
     chosen = survivors.groupBy(*groups).applyInPandas(_solve_group, schema=survivors.schema)
