@@ -65,8 +65,12 @@ def versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def commit(spark: SparkSession, path: str, version: int) -> None:
-    """Mark ``version`` complete: readers start to see it."""
-    spark.range(1).write.mode("overwrite").parquet(f"{path}/{COMMITS}/version={version}")
+    """Mark ``version`` complete: readers start to see it.  The marker is
+    an empty ``_SUCCESS`` file created through the Hadoop file system, so a
+    commit costs one file operation, not a Spark job."""
+    fs, folder, jvm = _fs(spark, f"{path}/{COMMITS}/version={version}")
+    fs.mkdirs(folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), True).close()
 
 
 def latest_folders(spark: SparkSession, path: str, upto: int | None = None,

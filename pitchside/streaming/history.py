@@ -62,7 +62,6 @@ def history_merge_handler(spark: SparkSession, current: str,
     rewrites the same versions."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        batch = batch.persist()
         arrivals = history.current_history(batch)
         pools = current_table.touched_pools(batch)
         current_table.merge_into(spark, arrivals, current, version, auto_commit=False,
@@ -73,15 +72,14 @@ def history_merge_handler(spark: SparkSession, current: str,
             if form:
                 fresh = features.points_per_game_current(cur, form_rounds)
                 current_table.merge_into(spark, fresh, form, version, _replace,
-                                         auto_commit=False)
+                                         auto_commit=False, pools=pools)
                 written.append(form)
             if round_points:
                 current_table.merge_into(spark, round_totals(cur), round_points, version,
-                                         _replace, auto_commit=False)
+                                         _replace, auto_commit=False, pools=pools)
                 written.append(round_points)
         for path in written:
             current_table.commit(spark, path, version)
-        batch.unpersist()
     return handle
 
 
