@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.rounding import round_half_even
 from pitchside.operators import features, history, reporting, selection, stars
+from pitchside.operators.relational import filter_thresholds
 from pitchside.operators.selection import SquadRules
 from pitchside.plans.sql_common import CURRENT_HISTORY, recent_sql
 from pitchside.session import run_dir, shared_dir
@@ -27,7 +28,7 @@ def form_candidate_rows(t: Tables, n: int = FORM_ROUNDS, min_chance: int | None
     cands = features.form_candidates(t.match_history, t.players, t.teams, t.positions, n,
                                      FORM_METRIC)
     if min_chance is not None:
-        cands = cands.where(F.col("chance_of_playing_next_round") >= F.lit(min_chance))
+        cands = filter_thresholds(cands, {"chance_of_playing_next_round": min_chance})
     return cands
 
 

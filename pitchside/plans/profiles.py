@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions import scoring
 from pitchside.operators import features, history, stars
+from pitchside.operators.relational import filter_thresholds
 from pitchside.plans.sql_common import CURRENT_HISTORY, TYPED_MEASURES, decimal_sql
 from pitchside.sources.tables import Tables
 
@@ -74,9 +75,8 @@ def available_players(spark: SparkSession, folder: str, min_chance: int | None =
     (NULL fails); ``None`` keeps everyone."""
     p = Tables(spark, folder).players.select("id", *POOL, "web_name",
                                              "chance_of_playing_next_round")
-    if min_chance is None:
-        return p
-    return p.where(F.col("chance_of_playing_next_round") >= F.lit(min_chance))
+    thresholds = None if min_chance is None else {"chance_of_playing_next_round": min_chance}
+    return filter_thresholds(p, thresholds)
 
 
 def player_lookup(spark: SparkSession, folder: str, element: int | None = None,
