@@ -14,8 +14,9 @@ count constraints.  Spark does the work that grows with the input:
 
 Each group (a pool, or a pool and scenario) then goes to ``applyInPandas``,
 which first drops rows by two more dominance rules (``dominance_prune``),
-then runs an exact dynamic program over (position counts x money spent),
-club by club so the cap holds, and reconstructs one optimal squad.
+then runs an exact dynamic program over (position counts x money spent
+above each position's cheapest price), club by club so the cap holds, and
+reconstructs one optimal squad.
 Metrics are quantised to integers (millionths) so sums and ties are exact.
 """
 
@@ -321,10 +322,11 @@ def select_optimal(candidates: DataFrame, metric: str, group_cols=("league_id",
                    metric_name: str | None = None) -> DataFrame:
     """Per group, the rows of one squad of maximal total ``metric``.
 
-    With ``scenarios``, each candidate is paired with the scenarios whose
-    ``metric`` column equals ``metric_name`` (an equi-join on the metric
-    name), and the result gains a ``scenario`` column.  Infeasible groups
-    give no rows; other groups go on.
+    With ``scenarios``, each candidate is paired with every scenario whose
+    ``metric`` column equals ``metric_name`` (the few settings rows are
+    expanded inline on each candidate), groups become (pool, scenario) and
+    the result gains a ``scenario`` column.  Infeasible groups give no
+    rows; other groups go on.
     """
     df, extra = _prepare(candidates, metric, cost_col, position_col, team_col, id_col,
                          rules, scenarios, metric_name)
