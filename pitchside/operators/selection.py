@@ -200,8 +200,12 @@ def solve_squad(costs: np.ndarray, values: np.ndarray, pos_idx: np.ndarray,
         return None
     costs = costs - floors[pos_idx]
     shape = tuple(q + 1 for q in quotas) + (budget + 1,)
-    neg = np.iinfo(np.int64).min // 4
-    table = np.full(shape, neg, dtype=np.int64)
+    # 32-bit cells halve the memory traffic when no squad total can come
+    # near the sentinel; otherwise 64-bit.
+    span = int(np.abs(values).max(initial=0)) * max(sum(quotas), 1)
+    dtype = np.int32 if span < 2 ** 28 else np.int64
+    neg = -(2 ** 30) if dtype is np.int32 else np.iinfo(np.int64).min // 4
+    table = np.full(shape, neg, dtype=dtype)
     table[(0,) * n_pos + (0,)] = 0
     saved: list[tuple[list[int], np.ndarray]] = []
     order = np.lexsort((-values, team_idx))
@@ -211,7 +215,7 @@ def solve_squad(costs: np.ndarray, values: np.ndarray, pos_idx: np.ndarray,
         if not members:
             continue
         before = table
-        layers = [before] + [np.full(shape, neg, dtype=np.int64)
+        layers = [before] + [np.full(shape, neg, dtype=dtype)
                              for _ in range(min(cap, len(members)))]
         for j in members:
             p, w, v = int(pos_idx[j]), int(costs[j]), int(values[j])
