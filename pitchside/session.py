@@ -12,7 +12,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "pitchside",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the library relies on.
 
     UTC session time zone (kickoff text is UTC), adaptive execution with
@@ -33,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "pitchside",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Takes effect only when this call starts the JVM (local mode).
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
