@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.parsing import fixture_timestamp, naive_literal, parse_decimal
+from pitchside.functions.scoring import linear_multiplier, step_multiplier
 
 POOL = ("league_id", "season")
 DEFAULT_AS_OF = "2026-01-15 00:00:00"
@@ -209,7 +210,7 @@ def team_features(difficulty: DataFrame, xgc: DataFrame) -> DataFrame:
 
 
 def fixture_multipliers(difficulty: DataFrame) -> DataFrame:
-    from pitchside.functions.scoring import linear_multiplier, step_multiplier
+    """Per club: the step and linear multipliers of its mean opponent strength."""
     return difficulty.select(*POOL, "team", "mean_strength",
                              step_multiplier("mean_strength").alias("step"),
                              linear_multiplier("mean_strength").alias("linear"))

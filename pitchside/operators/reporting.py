@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside.functions.rounding import round_half_even
-from pitchside.operators.selection import POSITION_ORDER, order_slots
+from pitchside.operators.selection import order_slots
 
 REPORT_POSITIONS = ("GKP", "DEF", "MID", "FWD")
 
@@ -97,8 +97,3 @@ def squad_transfers(saved: DataFrame) -> DataFrame:
     went_out = old.join(cur, key, "left_anti").withColumn("direction", F.lit("out"))
     return (went_in.unionByName(went_out)
             .select(*group, "snapshot_date", "previous_date", "direction", "element"))
-
-
-def position_rank_expr(col: str):
-    return F.nullif(F.array_position(F.array(*[F.lit(p) for p in POSITION_ORDER[:4]]),
-                                     F.col(col)), F.lit(0))

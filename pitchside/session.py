@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -93,8 +94,6 @@ def ship_package(spark: SparkSession) -> None:
         # staged on the driver's local disk.
         _SHIPPED.add(id(sc))
         return
-    import shutil
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="pitchside-pkg-"), "pitchside")
     archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg_dir),
