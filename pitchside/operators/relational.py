@@ -36,3 +36,13 @@ def cast_measures(df: DataFrame, keys: tuple[str, ...] | list[str],
     """
     skip = set(keys) | set(keep)
     return df.withColumns({c: F.col(c).cast("double") for c in df.columns if c not in skip})
+
+
+def top_n(df: DataFrame, metric: str, n: int = 5, tie_breaker: str | None = None) -> DataFrame:
+    """The ``n`` rows with the highest ``metric`` (ties by ``tie_breaker``
+    ascending).  Planned as a single top-k (``TakeOrderedAndProject``):
+    each task keeps its best ``n`` and only those reach the final merge."""
+    order = [F.col(metric).desc_nulls_last()]
+    if tie_breaker:
+        order.append(F.col(tie_breaker).asc())
+    return df.orderBy(*order).limit(n)

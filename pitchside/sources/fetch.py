@@ -55,11 +55,16 @@ def _fetch_one(transport: Transport, url: str, timeout: float) -> tuple[int | No
 
 def fetch_by_key(keys: DataFrame, key_col: str, url_template: str,
                  transport: Transport = http_transport, concurrency: int = 5,
-                 timeout: float = 10.0, partitions: int | None = None) -> DataFrame:
+                 timeout: float = 10.0, partitions: int | None = None,
+                 on_error: str = "record") -> DataFrame:
     """One row per distinct key: (key, url, status, body, error, fetched_at).
 
-    ``url_template`` is formatted with ``key=<value>``.
+    ``url_template`` is formatted with ``key=<value>``.  ``on_error`` is
+    'record' (failed keys keep a row with the error), 'skip' (failed keys
+    give no row) or 'fail' (the first failure fails the job).
     """
+    if on_error not in ("record", "skip", "fail"):
+        raise ValueError(f"on_error must be record, skip or fail, not {on_error!r}")
     distinct = keys.select(F.col(key_col).cast("long").alias("key")).distinct()
     if partitions:
         distinct = distinct.repartition(partitions, "key")
@@ -69,6 +74,10 @@ def fetch_by_key(keys: DataFrame, key_col: str, url_template: str,
             for batch in batches:
                 urls = [url_template.format(key=int(k)) for k in batch["key"]]
                 results = list(pool.map(lambda u: _fetch_one(transport, u, timeout), urls))
+                if on_error == "fail":
+                    failed = [(u, r[2]) for u, r in zip(urls, results) if r[2] is not None]
+                    if failed:
+                        raise RuntimeError(f"fetch failed for {failed[0][0]}: {failed[0][1]}")
                 yield pd.DataFrame({
                     "key": batch["key"].astype("int64"),
                     "url": urls,
@@ -78,4 +87,5 @@ def fetch_by_key(keys: DataFrame, key_col: str, url_template: str,
                     "fetched_at": [dt.datetime.now(dt.timezone.utc)] * len(urls),
                 })
 
-    return distinct.mapInPandas(run, schema=FETCH_SCHEMA)
+    fetched = distinct.mapInPandas(run, schema=FETCH_SCHEMA)
+    return fetched.where(F.col("error").isNull()) if on_error == "skip" else fetched

@@ -160,3 +160,16 @@ def test_approximate_jobs_within_bounds(spark, folder):
         assert rank - 1 - max(1, 0.01 * n) <= target <= hi + 1 + max(1, 0.01 * n)
         if n == 1:
             assert v == med.loc[element, "minutes"]
+
+
+def test_fetch_error_policies(spark):
+    from pitchside.session import ship_package
+    ship_package(spark)
+    keys = spark.range(1, 7).withColumnRenamed("id", "player")
+    url = "http://service.invalid/element/{key}"
+    skipped = fetch.fetch_by_key(keys, "player", url, transport=fake_transport,
+                                 on_error="skip").toPandas()
+    assert sorted(skipped.key) == [1, 3, 5]
+    with pytest.raises(Exception, match="fetch failed"):
+        fetch.fetch_by_key(keys, "player", url, transport=fake_transport,
+                           on_error="fail").collect()

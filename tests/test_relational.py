@@ -81,3 +81,12 @@ def test_dimensions_missing_section_fails(spark):
     doc = json.dumps({"elements": [], "teams": []})
     with pytest.raises(ValueError, match="missing a section"):
         dimensions.read_dimensions(spark.createDataFrame([(doc,)], "body string"))
+
+
+def test_top_n_is_a_single_top_k(spark):
+    from pitchside.operators.relational import top_n
+    df = spark.createDataFrame([(i, float(i % 7)) for i in range(100)], "id long, score double")
+    out = top_n(df.repartition(4), "score", 3, "id")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert [r.id for r in out.collect()] == [6, 13, 20]
