@@ -116,7 +116,9 @@ def season_form_table(history: DataFrame, n: int = 7) -> DataFrame:
     cur = dedupe_history(history)
     per_round = (cur.groupBy("element", *POOL, "round")
                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_points").alias("_pts")))
-    rounds = cur.select(*POOL, F.col("round").alias("target")).distinct()
+    # Rows of one match share its round, so the rounds present come from a
+    # narrow scan of the raw rows rather than a second deduplication.
+    rounds = history.select(*POOL, F.col("round").alias("target")).distinct()
     fed = per_round.withColumn("target", F.explode(F.sequence("round", F.col("round") + (n - 1))))
     return (fed.join(rounds, [*POOL, "target"], "inner")
             .groupBy("element", *POOL, "target")

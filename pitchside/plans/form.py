@@ -81,7 +81,10 @@ def form_star_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
     """One candidate row per player, with the pool's distinct club count."""
-    return features.distinct_candidates(form_candidate_rows(Tables(spark, folder)))
+    shared_dir(spark)
+    # The candidates feed both the rows and the per-pool club count; they
+    # are one row per player, so they are materialised once.
+    return features.distinct_candidates(form_candidate_rows(Tables(spark, folder)).checkpoint())
 
 
 def form_squad(spark: SparkSession, folder: str, snapshot_date: dt.date | None = None,
@@ -195,28 +198,33 @@ def form_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
     For each pool and round r from 8 to the pool's last round, candidates
     are scored on rounds r-7..r-1 and the optimal squad is chosen; its
-    points in round r are then summed.  Each history row is expanded to
-    the 7 rounds it feeds, so every (pool, round) selection runs as one
-    group of a single grouped job.
+    points in round r are then summed.  Each current history row is
+    expanded to the rounds r..r+7 it matters for, so one grouped pass gives
+    both the trailing form (the rows before r) and the points scored in r,
+    and every (pool, round) selection runs as one group of a single grouped
+    job that carries the round's points along.
     """
     t = Tables(spark, folder)
     cur = history.dedupe_history(t.match_history).select(
         "element", *POOL, "round", "total_points")
     maxima = history.pool_max_round(t.match_history)
-    fed = (cur.withColumn("target", F.explode(F.sequence(F.col("round") + 1,
+    fed = (cur.withColumn("target", F.explode(F.sequence(F.col("round"),
                                                          F.col("round") + FORM_ROUNDS)))
            .join(maxima, POOL, "inner")
            .where((F.col("target") >= FORM_ROUNDS + 1) & (F.col("target") <= F.col("_max_round"))))
-    form = fed.groupBy("element", "target").agg(F.avg("total_points").alias(FORM_METRIC))
-    cands = stars.attach_player_dims(form, t.players, t.teams, t.positions).select(
-        "element", *POOL, "target", "now_cost", "player_position", "team_name", FORM_METRIC)
+    before = F.col("target") > F.col("round")
+    per = (fed.groupBy("element", "target")
+           .agg(F.avg(F.when(before, F.col("total_points"))).alias(FORM_METRIC),
+                F.sum(F.when(~before, F.col("total_points"))).alias("_round_points"))
+           .where(F.col(FORM_METRIC).isNotNull()))
+    cands = stars.attach_player_dims(per, t.players, t.teams, t.positions).select(
+        "element", *POOL, "target", "now_cost", "player_position", "team_name", FORM_METRIC,
+        "_round_points")
     chosen = selection.select_optimal(cands, FORM_METRIC, group_cols=[*POOL, "target"])
-    scored = cur.groupBy("element", F.col("round").alias("target")).agg(
-        F.sum("total_points").alias("_pts"))
-    return (chosen.join(scored, ["element", "target"], "left")
-            .groupBy(*POOL, F.col("target").cast("int").alias("round"))
+    return (chosen.groupBy(*POOL, F.col("target").cast("int").alias("round"))
             .agg(F.sum(FORM_METRIC).alias("predicted_total"),
-                 F.coalesce(F.sum("_pts"), F.lit(0)).cast("bigint").alias("squad_points")))
+                 F.coalesce(F.sum("_round_points"), F.lit(0)).cast("bigint")
+                 .alias("squad_points")))
 
 
 def season_form_table_job(spark: SparkSession, folder: str) -> DataFrame:

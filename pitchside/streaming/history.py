@@ -145,4 +145,4 @@ def ingest_docs_stream(spark: SparkSession, source: str, schema: StructType, roo
 
 def document_history(newest_documents: DataFrame) -> DataFrame:
     """Typed match rows of a newest-document table."""
-    return documents.document_rows(newest_documents.withColumn("is_latest", F.lit(True)))
+    return documents.document_rows(newest_documents)
