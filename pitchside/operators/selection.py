@@ -405,7 +405,12 @@ def select_top_by_quota(candidates: DataFrame, metric: str, group_cols=("league_
                         position_col: str = "player_position", id_col: str = "element",
                         rules: SquadRules | None = None) -> DataFrame:
     """Best ``quota`` per position by metric (ties: id), ignoring cost and
-    club.  A group where any position cannot fill its quota gives no rows."""
+    club.  A group where any position cannot fill its quota gives no rows.
+
+    The per-position limit is a window group limit (partial limits run
+    before the shuffle); the completeness check then looks only at the
+    chosen rows (at most the squad size per group), by windows on them.
+    """
     rules = rules or SquadRules()
     quotas = {p: q for p, q in rules.quotas.items() if q > 0}
     groups = list(group_cols)
@@ -416,12 +421,14 @@ def select_top_by_quota(candidates: DataFrame, metric: str, group_cols=("league_
     w = Window.partitionBy(*groups, position_col).orderBy(F.col(metric).desc(), F.col(id_col))
     top = (df.withColumn("rank", F.row_number().over(w))
            .where((F.col("rank") <= F.col("_quota")) & (F.col("rank") <= F.lit(max(quotas.values())))))
-    filled = (top.groupBy(*groups, position_col).agg(F.count(F.lit(1)).alias("_n"),
-                                                    F.first("_quota").alias("_quota"))
-              .where(F.col("_n") == F.col("_quota"))
-              .groupBy(*groups).agg(F.count(F.lit(1)).alias("_filled"))
-              .where(F.col("_filled") == F.lit(len(quotas))).select(*groups))
-    return top.join(filled, groups, "left_semi").drop("_quota")
+    by_position = Window.partitionBy(*groups, position_col)
+    by_group = Window.partitionBy(*groups)
+    checked = (top.withColumn("_full", (F.count(F.lit(1)).over(by_position) == F.col("_quota"))
+                              .cast("int"))
+               .withColumn("_ok", (F.min("_full").over(by_group) == 1)
+                           & (F.size(F.collect_set(position_col).over(by_group))
+                              == F.lit(len(quotas)))))
+    return checked.where("_ok").drop("_quota", "_full", "_ok")
 
 
 def order_slots(df: DataFrame, metric: str, group_cols=("league_id", "season"),

@@ -84,15 +84,19 @@ def player_lookup(spark: SparkSession, folder: str, element: int | None = None,
     """One player's current history in round order, first ``limit`` rows.
 
     Without an explicit ``element`` the player with the most current rows
-    (ties: smallest id) is looked up, found by an aggregate, not a collect.
+    (distinct matches; ties: smallest id) is looked up.
     """
-    cur = history.dedupe_history(Tables(spark, folder).match_history)
+    raw = Tables(spark, folder).match_history
     if element is None:
-        target = (cur.groupBy("element").agg(F.count(F.lit(1)).alias("_n"))
-                  .orderBy(F.col("_n").desc(), F.col("element")).limit(1).select("element"))
-        rows = cur.join(target, "element", "left_semi")
-    else:
-        rows = cur.where(F.col("element") == F.lit(element))
+        # One scalar from a narrow aggregate (distinct matches per player);
+        # the lookup below then filters by a literal, which reaches the scan.
+        top = (raw.groupBy("element").agg(F.count_distinct("fixture").alias("_n"))
+               .orderBy(F.col("_n").desc(), F.col("element")).first())
+        if top is None:
+            return spark.createDataFrame([], "rank int, element bigint, fixture bigint, round int, "
+                                             "kickoff_time string, minutes int, total_points int")
+        element = top["element"]
+    rows = history.dedupe_history(raw.where(F.col("element") == F.lit(element)))
     ordered = rows.select("element", "fixture", "round", "kickoff_time", "minutes", "total_points")
     w = Window.partitionBy("element").orderBy("round", "kickoff_time", "fixture")
     ranked = ordered.withColumn("rank", F.row_number().over(w).cast("int"))
