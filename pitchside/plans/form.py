@@ -339,3 +339,41 @@ SELECT h.element, r.league_id, r.season, r.round, CAST(count(*) AS BIGINT) AS ma
 FROM rounds r JOIN current_history h
   ON h.league_id = r.league_id AND h.season = r.season AND h.round BETWEEN r.round - 6 AND r.round
 GROUP BY ALL"""
+
+GREEDY_SQUAD_SQL = f"""WITH RECURSIVE {_FORM_CANDIDATES},
+quotas AS (SELECT * FROM (VALUES ('GKP', 2), ('DEF', 5), ('MID', 5), ('FWD', 3)) q(pos, quota)),
+ranked AS (
+  SELECT c.*, coalesce(q.quota, 0) AS quota,
+         row_number() OVER (PARTITION BY c.league_id, c.season
+                            ORDER BY c.mean_ppg_7 DESC, c.element) AS rn
+  FROM cands c LEFT JOIN quotas q ON q.pos = c.player_position
+  WHERE c.mean_ppg_7 IS NOT NULL
+),
+scan AS (
+  SELECT DISTINCT league_id, season, CAST(0 AS BIGINT) AS rn,
+         CAST([] AS VARCHAR[]) AS pos_taken, CAST([] AS VARCHAR[]) AS club_taken,
+         CAST([] AS BIGINT[]) AS picked
+  FROM ranked
+  UNION ALL
+  SELECT s.league_id, s.season, r.rn,
+         CASE WHEN take THEN list_append(s.pos_taken, r.player_position) ELSE s.pos_taken END,
+         CASE WHEN take THEN list_append(s.club_taken, r.team_name) ELSE s.club_taken END,
+         CASE WHEN take THEN list_append(s.picked, r.element) ELSE s.picked END
+  FROM scan s
+  JOIN ranked r ON r.league_id = s.league_id AND r.season = s.season AND r.rn = s.rn + 1,
+  LATERAL (SELECT len(list_filter(s.pos_taken, lambda x: x = r.player_position)) < r.quota
+                  AND len(list_filter(s.club_taken, lambda x: x = r.team_name)) < 3 AS take)
+  WHERE len(s.picked) < 15
+),
+final AS (
+  SELECT league_id, season, picked FROM scan
+  QUALIFY row_number() OVER (PARTITION BY league_id, season ORDER BY rn DESC) = 1
+),
+picks AS (
+  SELECT league_id, season, CAST(generate_subscripts(picked, 1) AS INTEGER) AS pick,
+         unnest(picked) AS element
+  FROM final WHERE len(picked) = 15
+)
+SELECT p.league_id, p.season, p.pick, p.element, c.player_position, c.team_name, c.now_cost,
+       c.mean_ppg_7
+FROM picks p JOIN cands c USING (league_id, season, element)"""
