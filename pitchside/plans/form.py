@@ -241,8 +241,10 @@ def pool_summary(spark: SparkSession, folder: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("players"),
                     *[F.count(F.when(F.col("singular_name_short") == p, 1)).alias(p.lower())
                       for p in ("GKP", "DEF", "MID", "FWD", "MNG")]))
-    hist = (history.dedupe_history(t.match_history).groupBy(*POOL)
-            .agg(F.count(F.lit(1)).alias("history_rows")))
+    # Current rows are one per (element, fixture): a distinct count over two
+    # narrow columns, combined map-side, instead of deduplicating whole rows.
+    hist = (t.match_history.groupBy(*POOL)
+            .agg(F.count_distinct("element", "fixture").alias("history_rows")))
     out = clubs.join(players, POOL, "left").join(hist, POOL, "left")
     counts = ["clubs", "players", "gkp", "def", "mid", "fwd", "mng", "history_rows"]
     return out.select(*POOL, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
