@@ -90,3 +90,13 @@ def test_top_n_is_a_single_top_k(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert [r.id for r in out.collect()] == [6, 13, 20]
+
+
+def test_clean_scraped_cells(spark):
+    from pitchside.sources.pages import clean_scraped
+    # Made-up cells for the test: Unicode minus, blanks, halves and a long tail.
+    rows = [("−2.25", " 12 ", "0.25"), ("", "x", "0.2499999"), ("  ", None, "1.05")]
+    df = spark.createDataFrame(rows, "p_vs_xp string, mins string, xp string")
+    out = clean_scraped(df, int_columns=("mins",), float_columns=("p_vs_xp", "xp")).collect()
+    assert [(r.p_vs_xp, r.mins, r.xp) for r in out] == [
+        (-2.3, 12, 0.3), (None, None, 0.2), (None, None, 1.1)]
