@@ -50,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     to other executors.
     """
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _SHARED:
         return _SHARED[key]
     path = sc.getConf().get(CHECKPOINT_KEY, None)
@@ -67,7 +67,7 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-_SHARED: dict[int, str] = {}
+_SHARED: dict[str, str] = {}
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
@@ -75,7 +75,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -87,16 +87,16 @@ def ship_package(spark: SparkSession) -> None:
     the executors (as any job dependency), and this does nothing.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     if not (sc.master or "").startswith("local"):
         # On a cluster the package is installed on the executors; nothing is
         # staged on the driver's local disk.
-        _SHIPPED.add(id(sc))
+        _SHIPPED.add(sc.applicationId)
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="pitchside-pkg-"), "pitchside")
     archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg_dir),
                                   base_dir="pitchside")
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
