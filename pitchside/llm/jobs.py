@@ -6,13 +6,23 @@ row per document, page or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import page_layouts, page_text, quality_ratio, toxicity, url_rules
+from pitchside.llm import (cover_tree, jaccard_join, page_layouts, page_text, pattern_packing,
+                           quality_ratio, token_planes, toxicity, unigram_pieces, url_rules)
+from pitchside.session import run_dir
 from pitchside.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names on the driver; executors
+    must have it at the same path."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def page_documents(pages: DataFrame) -> DataFrame:
     """Pages with ``doc_id``, the document number that their path ends in."""
     number = F.regexp_extract(url_rules.url_path(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
@@ -45,9 +55,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, folder, "labels").where(~held_out)
     model = toxicity.train_toxicity(toxicity.labelled_sample(documents, labels))
-    return toxicity.score_toxicity(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"),
+        toxicity.toxicity_column(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def page_texts(spark: SparkSession, folder: str, training_rows: int = 2000) -> DataFrame:
@@ -66,3 +77,41 @@ def page_texts(spark: SparkSession, folder: str, training_rows: int = 2000) -> D
              .select("html", F.col("text").alias("main")))
     model = page_text.train_page_model(known.union(page_layouts.annotated_frame(spark)))
     return page_text.extract_pages(pages, model)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's ids to plane-split token files, read them back
+    and return each document's position, length and checksum."""
+    target = run_dir(spark, "token-files")
+    token_planes.write_token_files(read_table(spark, folder, "documents"),
+                                   tokenizer_file("word_bpe_49k.json"), target)
+    return token_planes.read_token_files(spark, target).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2048."""
+    return pattern_packing.pack_documents(read_table(spark, folder, "documents"),
+                                          tokenizer_file("word_bpe_49k.json"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Most likely SentencePiece ids of every document, and whether decoding
+    them gives the text back."""
+    return unigram_pieces.encode_pieces(read_table(spark, folder, "documents"),
+                                        tokenizer_file("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the 5 others with the highest inner product
+    of whole-number components."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", cover_tree.whole_vector(F.col("embedding")).alias("vector"))
+    return cover_tree.search(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles agree by nine tenths."""
+    return jaccard_join.group_near_copies(read_table(spark, folder, "documents"),
+                                          shingle_words=3, percent=90)

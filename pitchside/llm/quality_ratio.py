@@ -21,6 +21,7 @@ SYMBOLS = "#*$%&|<>"
 #: A token is a run of letters and digits, or a run of other visible characters.
 TOKEN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
 WINDOW = 8
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,22 +63,15 @@ def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
         F.size(F.array_distinct(h)) < F.size(h), let(starts(h), covered))), F.lit(0)))
 
 
-def base_counts(documents: DataFrame) -> DataFrame:
-    """doc_id, text (NULL becomes empty) and the plain counts of a text."""
-    text = F.col("text")
-    own = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+def base_counts(text: Column) -> Column:
+    """The plain counts of a text that is not NULL, as a struct."""
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, SPACE, "")) > 0)
-    return own.select(
-        "doc_id", "text",
-        let(words(text), lambda w: F.struct(F.size(w).alias("n"),
-                                            repeated_words(w).alias("repeated"))).alias("w"),
-        F.length(F.translate(text, SPACE, "")).alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
-    ).select("doc_id", "text", F.col("w.n").cast("long").alias("n_words"),
-             F.col("word_chars").cast("long"), F.col("n_symbols").cast("long"),
-             F.col("n_dup_lines").cast("long"),
-             F.col("w.repeated").cast("long").alias("n_repeat_words"))
+    return let(words(text), lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"),
+        F.length(F.translate(text, SPACE, "")).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        repeated_words(w).cast("long").alias("n_repeat_words")))
 
 
 def ngram_buckets(text: Column, buckets: int) -> Column:
@@ -105,10 +99,10 @@ def log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int) -> list[f
     return [math.log(t / n) + shift for t, n in zip(target, corpus)]
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame, buckets: int = 16384,
-                  trusted_rows: int = 20000, threshold: float = -0.5,
-                  min_words: int = 20, max_repeated_percent: int = 30) -> DataFrame:
-    """Counts, score and verdict of every document.
+def quality_column(documents: DataFrame, labels: DataFrame, buckets: int = 16384,
+                   trusted_rows: int = 20000, threshold: float = -0.5,
+                   min_words: int = 20, max_repeated_percent: int = 30) -> Column:
+    """The counts, score and verdict of column ``text``, as a struct.
 
     ``labels`` has doc_id and quality (1: trusted); the ``trusted_rows`` with
     the smallest hashes of doc_id are the trusted sample.  A document fails
@@ -121,11 +115,23 @@ def judge_quality(documents: DataFrame, labels: DataFrame, buckets: int = 16384,
                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows))
     ratios = log_ratios(documents, trusted, buckets)
     weights = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<double>")
-    mean = let(ngram_buckets(F.col("text"), buckets), lambda b: F.aggregate(
+    text = F.coalesce("text", F.lit(""))
+    mean = let(ngram_buckets(text, buckets), lambda b: F.aggregate(
         b, F.lit(0.0), lambda total, x: total + F.get(weights, x))
         / F.greatest(F.size(b), F.lit(1)))
-    failed = ((F.col("n_words") < min_words)
-              | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
-    return (base_counts(documents).withColumn("score", mean).drop("text")
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
+
+    def verdict(c: Column) -> Column:
+        failed = ((c["n_words"] < min_words)
+                  | (100 * c["n_repeat_words"] > max_repeated_percent * c["n_words"]))
+        return let(mean, lambda score: F.struct(
+            *(c[name].alias(name) for name in COUNTS), score.alias("score"),
+            failed.alias("base_failed"), (~failed & (score >= threshold)).alias("kept")))
+
+    return let(base_counts(text), verdict)
+
+
+def judge_quality(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """doc_id, counts, score, base_failed and kept of every document; the
+    options are those of ``quality_column``."""
+    return documents.select("doc_id", quality_column(documents, labels, **options).alias("q")).select(
+        "doc_id", "q.*")

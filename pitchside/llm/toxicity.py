@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.session import ship_package
@@ -153,9 +153,8 @@ def train_toxicity(labelled: DataFrame, features: int = 2048, l2: float = 1.0) -
     return ToxicityModel(column, weights * ratios, intercept)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id and score (0 to 1) of every document; NULL scores as empty text."""
-    ship_package(documents.sparkSession)
+def toxicity_column(text: Column, model: ToxicityModel) -> Column:
+    """The score (0 to 1) of a text column; NULL scores as empty text."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -168,7 +167,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 out.append(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
             yield pd.Series(np.concatenate(out) if out else np.zeros(0))
 
-    return documents.select("doc_id", score("text").alias("score"))
+    return score(text)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int = 20000) -> DataFrame:
