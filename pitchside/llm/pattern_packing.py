@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.word_encoding import WordEncoder
+from pitchside.llm.word_encoding import word_encoder
 from pitchside.session import run_dir, ship_package
 
 
@@ -146,7 +146,7 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, capacity: int, end_
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, task = WordEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, task = word_encoder(tokenizer_path), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []

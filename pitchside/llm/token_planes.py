@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.word_encoding import WordEncoder
+from pitchside.llm.word_encoding import word_encoder
 from pitchside.session import ship_package
 
 CHUNK = ("shard int, chunk int, first_id long, doc_ids array<long>, lengths array<long>, "
@@ -67,7 +67,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, target: str, en
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard = WordEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, shard = word_encoder(tokenizer_path), TaskContext.get().partitionId()
         ids, names, size, first, number = [], [], 0, 0, 0
 
         def chunk() -> pd.DataFrame:

@@ -7,6 +7,7 @@ a bounded cache of words does most of the work.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -72,3 +73,10 @@ class WordEncoder:
             self._learn([w for w in set().union(*words) if w not in self.cache])
             for w in words:
                 yield b"".join(map(self.cache.__getitem__, w))
+
+
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """This process's encoder for a file; a Python worker keeps its words from
+    task to task."""
+    return WordEncoder(path)
