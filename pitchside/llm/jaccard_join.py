@@ -8,10 +8,12 @@ If linked sets of such sizes differ in d tokens at most, they agree on m - d
 classes.  Documents that share fewer keys than that with others, such as those
 that only quote the same passage, drop out before anything is compared.
 
-All members of a key are compared with its smallest document first.  A pair of
-members is compared as well unless it is linked already or its distances to
-that document rule a link out, so groups of near copies never need all their
-pairs and no link is lost.
+All members of a key are compared with its smallest document, the lead, first.
+Most near copies are linked then.  For the rest, only the tokens in which a
+document differs from the lead matter: two documents can link only if their
+distances to the lead are small together, or if they share one of the first
+few of those tokens, rarest first.  So groups of near copies never need all
+their pairs, and no link is lost.
 """
 
 from __future__ import annotations
@@ -136,25 +138,29 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """a, b, differ (tokens in one set only) and linked of every pair (a, b)."""
+    """Every pair (a, b) with n (size of b's set), differ (tokens in one set
+    only), linked, and changes: the first of those tokens, b's own ones before
+    a's, as many as b can differ in from a set it links with, and one more."""
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            differ, linked = [], []
+            rows = []
             for x, y in zip(batch["x"], batch["y"]):
-                n, m = len(x) // 8, len(y) // 8
-                both = np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
-                both.sort(kind="stable")
-                same = int((both[1:] == both[:-1]).sum())
-                differ.append(n + m - 2 * same)
-                linked.append(100 * same >= percent * (n + m - same))
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "differ": differ,
-                                "linked": linked})
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                new, gone = (np.setdiff1d(p, q, assume_unique=True) for p, q in ((y, x), (x, y)))
+                n, differ = len(y), len(new) + len(gone)
+                most = (100 - percent) * (n + n * 100 // percent) // (100 + percent)
+                rows.append((n, differ, (100 + percent) * differ <= (100 - percent) * (len(x) + n),
+                             np.concatenate([new, gone])[:most + 1].view(np.int64)))
+            out = pd.DataFrame(rows, columns=["n", "differ", "linked", "changes"])
+            out.insert(0, "a", batch["a"].array)
+            out.insert(1, "b", batch["b"].array)
+            yield out
 
     one = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInPandas(
-        sizes, "a long, b long, differ int, linked boolean")
+        sizes, "a long, b long, n int, differ int, linked boolean, changes array<long>")
 
 
 def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -203,49 +209,53 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     leads = docs.join(classes.where("lead IS NOT NULL").select(F.col("lead").alias("doc_id")),
                       "doc_id", "left_semi").where("n > 0")
 
-    def shared(keyed: DataFrame) -> DataFrame:
-        """Keys of two documents or more, with the smallest."""
-        return (keyed.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"))
-                .where("lead < last").drop("last"))
-
     sides = F.array(F.struct(F.lit(0).alias("side"), F.col("need"), F.col("own").alias("keys")),
                     F.struct(F.lit(1).alias("side"), F.col("below_need").alias("need"),
                              F.col("below").alias("keys")))
     keyed = (leads.select("doc_id", "n", F.explode(sides).alias("s"))
              .select("doc_id", "n", "s.side", "s.need", F.explode("s.keys").alias("key")))
-    often = (keyed.join(small_side(written(shared(keyed).select("key"), "shared-keys")), "key")
+    shared = written(keyed.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    often = (keyed.join(shared, "key")
              .groupBy("doc_id", "n", "side", "need").agg(F.collect_list("key").alias("keys"))
              .where(F.size("keys") >= F.col("need")))
     close = written(often.select("doc_id", "n", F.explode("keys").alias("key")), "close")
-    members = written(close.join(shared(close), "key"), "members")
-    wanted = written(members.select("doc_id").distinct(), "members-ids")
+    leading = close.groupBy("key").agg(F.min("doc_id").alias("lead"), F.count("*").alias("size"))
+    members = written(close.join(leading.where("size > 1"), "key").select("lead", "doc_id")
+                      .distinct(), "members")
+    wanted = written(members.select("doc_id").distinct(), "member-ids")
     sets = written(texts.join(small_side(wanted), "doc_id").dropDuplicates(["doc_id"])
                    .mapInPandas(tokens, "doc_id long, tokens binary"), "sets")
 
     first = written(compare(members.where("doc_id != lead").select(
-        F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct(), sets, percent), "first")
+        F.col("lead").alias("a"), F.col("doc_id").alias("b")), sets, percent), "first")
     parts = connected_components(first.where("linked"), "first-components")
-    placed = (members.join(first.select(F.col("a").alias("lead"), F.col("b").alias("doc_id"), "differ"),
-                           ["lead", "doc_id"], "left")
-              .join(parts.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
-              .join(parts.select(F.col("id").alias("lead"), F.col("component").alias("lead_component")),
-                    "lead", "left")
-              .select("key", "doc_id", "n", F.coalesce("differ", F.lit(0)).alias("differ"),
-                      F.coalesce("component", "doc_id").alias("component"),
-                      F.coalesce("lead_component", "lead").alias("lead_component")))
-    placed = written(placed, "placed")
-    apart = placed.where("component != lead_component")
-    left, right = apart.alias("l"), placed.alias("r")
-    limit = (F.col("l.n") + F.col("r.n")) * (100 - percent)
-    second = left.join(right, (F.col("l.key") == F.col("r.key"))
-                       & (F.col("l.component") != F.col("r.component"))
-                       & (F.col("r.differ") > 0)  # the key's smallest document is compared already
-                       & (F.abs(F.col("l.differ") - F.col("r.differ")) * (100 + percent) <= limit)
-                       & (F.abs(F.col("l.n") - F.col("r.n")) * (100 + percent) <= limit))
-    pairs = second.select(F.least("l.doc_id", "r.doc_id").alias("a"),
-                          F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
+
+    def component(column: str) -> DataFrame:
+        return parts.select(F.col("id").alias(column), F.col("component").alias(column + "_component"))
+
+    placed = written(first.join(component("a"), "a", "left").join(component("b"), "b", "left")
+                     .withColumn("a_component", F.coalesce("a_component", "a"))
+                     .withColumn("b_component", F.coalesce("b_component", "b")), "placed")
+    apart = placed.where("a_component != b_component")
+    # The way over the lead is short enough for a link: the best partner shows it.
+    near, far = 100 - percent, 100 + percent
+    partner = placed.groupBy("a").agg(
+        F.max(F.struct((near * F.col("n") - far * F.col("differ")).alias("room"), "b")).alias("best"))
+    short = (apart.join(partner, "a").where(F.col("b") != F.col("best.b"))
+             .where(far * F.col("differ") - near * F.col("n") <= F.col("best.room"))
+             .select(F.col("best.b").alias("a"), "b"))
+    own = apart.withColumn("change", F.explode("changes")).alias("l")
+    others = placed.withColumn("change", F.explode("changes")).alias("r")
+    limit = near * (F.col("l.n") + F.col("r.n"))
+    alike = own.join(others, (F.col("l.a") == F.col("r.a")) & (F.col("l.change") == F.col("r.change"))
+                     & (F.col("l.b_component") != F.col("r.b_component"))
+                     & (far * F.abs(F.col("l.differ") - F.col("r.differ")) <= limit)
+                     & (far * F.abs(F.col("l.n") - F.col("r.n")) <= limit))
+    pairs = alike.select(F.least("l.b", "r.b").alias("a"), F.greatest("l.b", "r.b").alias("b")).distinct()
     more = written(compare(pairs, sets, percent), "second")
-    final = connected_components(first.where("linked").union(more.where("linked")))
+    links = (first.where("linked").select("a", "b").union(short)
+             .union(more.where("linked").select("a", "b")))
+    final = connected_components(links)
     whole = (classes.join(final.withColumnRenamed("id", "lead"), "lead", "left")
              .select("class", F.coalesce("component", "lead").alias("component_id")))
     return docs.join(whole, "class", "left").select(

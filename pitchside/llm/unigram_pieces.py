@@ -10,6 +10,7 @@ between such boundaries are searched once and remembered.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -126,6 +127,12 @@ class PieceEncoder:
         return b"".join(map(self.names.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
+@functools.cache
+def piece_encoder(path: str) -> PieceEncoder:
+    """This process's encoder for a file, kept from task to task."""
+    return PieceEncoder(path)
+
+
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """doc_id, ids, n_ids and round_trip of every document.
 
@@ -136,7 +143,7 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     ship_package(documents.sparkSession)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model_path)
+        encoder = piece_encoder(model_path)
         for batch in batches:
             at = 0
             for texts in text_chunks(batch["text"].tolist()):
