@@ -43,7 +43,7 @@ class WordEncoder:
     words apart and ignore case.  ``cached_words`` bounds the memory.
     """
 
-    def __init__(self, path: str, cached_words: int = 500_000):
+    def __init__(self, path: str, cached_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.cached_words = cached_words
