@@ -1,8 +1,8 @@
 """Main text of HTML pages by a graphical model on the element tree.
 
-Every block element is a node that is either main text or not.  Its tag,
-class words, link density and text length speak for one of the two, and each
-parent speaks for its children.  One pass of messages up the tree and one down
+Every block element is a node whose text is all main text, none of it, or some.
+Its tag, class words, link density and text length speak for one of the three,
+and each parent speaks for its children: below a menu there is no main text.  One pass of messages up the tree and one down
 give every node's probability; the text of probable nodes is the result.
 """
 
@@ -155,43 +155,46 @@ def evidence(page: Page, i: int) -> Iterator[str]:
         yield "sentence" if own.last in ".!?:;\"”»…" else "fragment"
 
 
+#: The states of a node: none of its text is main text, all of it, or some.
+NONE, ALL, SOME = STATES = (0, 1, 2)
+
+
 @dataclass
 class PageModel:
-    """Log potentials: features[f] and start are pairs (other, main); edges
-    [parent][child] pairs of the two states."""
+    """Log potentials: features[f][state], edges[parent][child] and start[state]."""
 
-    features: dict[str, tuple[float, float]]
-    edges: tuple[tuple[float, float], tuple[float, float]]
-    start: tuple[float, float]
+    features: dict[str, tuple[float, ...]]
+    edges: list[tuple[float, ...]]
+    start: tuple[float, ...]
 
 
-def _log_add(a: float, b: float) -> float:
-    return max(a, b) + math.log1p(math.exp(-abs(a - b)))
+def _log_sum(values: list[float]) -> float:
+    top = max(values)
+    return top + math.log(sum(math.exp(v - top) for v in values))
 
 
 def marginals(page: Page, model: PageModel) -> list[float]:
-    """Each node's probability of being main text, by sum-product messages."""
-    n, unknown = len(page.nodes), (0.0, 0.0)
-    own = []
+    """Each node's probability of being all main text, by sum-product messages."""
+    n, e = len(page.nodes), model.edges
+    up = []
     for i in range(n):
-        found = [model.features.get(f, unknown) for f in evidence(page, i)]
-        own.append([sum(x[0] for x in found), sum(x[1] for x in found)])
-    up = [list(x) for x in own]
-    sent: list[tuple[float, float]] = [unknown] * n
-    e = model.edges
+        found = [model.features[f] for f in evidence(page, i) if f in model.features]
+        up.append([sum(x[y] for x in found) for y in STATES])
+    sent: list[list[float]] = [[]] * n
     for i in range(n - 1, 0, -1):  # children come after their parent
-        sent[i] = tuple(_log_add(e[y][0] + up[i][0], e[y][1] + up[i][1]) for y in (0, 1))
+        sent[i] = [_log_sum([e[x][y] + up[i][y] for y in STATES]) for x in STATES]
         parent = up[page.nodes[i].parent]
-        parent[0] += sent[i][0]
-        parent[1] += sent[i][1]
-    belief = [[up[0][y] + model.start[y] for y in (0, 1)]] + [[0.0, 0.0]] * (n - 1)
+        for y in STATES:
+            parent[y] += sent[i][y]
+    belief = [[up[0][y] + model.start[y] for y in STATES]] + [[]] * (n - 1)
     for i in range(1, n):
         above = belief[page.nodes[i].parent]
-        rest = [above[y] - sent[i][y] for y in (0, 1)]
-        belief[i] = [up[i][y] + _log_add(rest[0] + e[0][y], rest[1] + e[1][y]) for y in (0, 1)]
-        top = max(belief[i])
-        belief[i] = [belief[i][0] - top, belief[i][1] - top]
-    return [1 / (1 + math.exp(min(700.0, b[0] - b[1]))) for b in belief]
+        rest = [above[x] - sent[i][x] for x in STATES]
+        belief[i] = [up[i][y] + _log_sum([rest[x] + e[x][y] for x in STATES]) for y in STATES]
+        total = _log_sum(belief[i])
+        belief[i] = [b - total for b in belief[i]]
+    total = _log_sum(belief[0])
+    return [math.exp(min(0.0, b[ALL] - (0.0 if i else total))) for i, b in enumerate(belief)]
 
 
 def main_text(source: str | None, model: PageModel) -> str:
@@ -202,9 +205,8 @@ def main_text(source: str | None, model: PageModel) -> str:
 
 
 def label_nodes(page: Page, main: str) -> list[int]:
-    """1 for nodes all of whose text is in ``main`` (a page's main text, one
-    block a line), 0 for others, -1 for nodes without text.  A heading may be
-    the start of a line."""
+    """The state of each node, given the page's main text (one block a line);
+    -1 for nodes without text.  A heading may be the start of a line."""
     lines = {" ".join(x.split()) for x in main.split("\n")}
     starts = {x[:len(t)] for _, t in page.blocks if len(t) >= 20 for x in lines}
     good, all_blocks = [0] * len(page.nodes), [0] * len(page.nodes)
@@ -214,7 +216,8 @@ def label_nodes(page: Page, main: str) -> list[int]:
     for i in range(len(page.nodes) - 1, 0, -1):
         good[page.nodes[i].parent] += good[i]
         all_blocks[page.nodes[i].parent] += all_blocks[i]
-    return [-1 if not a else int(g == a) for g, a in zip(good, all_blocks)]
+    return [-1 if not a else ALL if g == a else SOME if g else NONE
+            for g, a in zip(good, all_blocks)]
 
 
 def count_page(page: Page, labels: list[int]) -> Iterator[tuple[str, int]]:
@@ -224,7 +227,7 @@ def count_page(page: Page, labels: list[int]) -> Iterator[tuple[str, int]]:
             continue
         yield "node", y
         if i:
-            yield f"under {max(0, labels[page.nodes[i].parent])}", y
+            yield f"under {labels[page.nodes[i].parent]}", y
         for f in evidence(page, i):
             yield f, y
 
@@ -251,20 +254,18 @@ def train_page_model(labelled: DataFrame) -> PageModel:
 
     counts = (labelled.select("html", "main").dropna()
               .mapInPandas(count, "name string, state int, n long")
-              .groupBy("name").agg(F.sum(F.when(F.col("state") == 0, F.col("n"))).alias("other"),
-                                   F.sum(F.when(F.col("state") == 1, F.col("n"))).alias("main"))
-              .na.fill(0).where("other + main >= 2").collect())
-    table = {name: (other, main) for name, other, main in counts}
-    total = table.pop("node", (0, 0))
-
-    def edge(parent: int) -> tuple[float, float]:
-        other, main = table.pop(f"under {parent}", (0, 0))
-        return (math.log((other + 1) / (other + main + 2)), math.log((main + 1) / (other + main + 2)))
-
-    edges = (edge(0), edge(1))
-    features = {name: tuple(math.log((n + 0.5) / (all_n + 1)) for n, all_n in zip(pair, total))
-                for name, pair in table.items()}
-    return PageModel(features, edges, (math.log(0.9), math.log(0.1)))
+              .groupBy("name").agg(*(F.sum(F.when(F.col("state") == y, F.col("n")).otherwise(0))
+                                     .alias(f"s{y}") for y in STATES))
+              .where("s0 + s1 + s2 >= 2").collect())
+    table = {name: tuple(n) for name, *n in counts}
+    total = table.pop("node", (0, 0, 0))
+    edges = []
+    for parent in STATES:
+        seen = [n + 0.01 for n in table.pop(f"under {parent}", (0, 0, 0))]
+        edges.append(tuple(math.log(n / sum(seen)) for n in seen))
+    features = {name: tuple(math.log((n + 0.5) / (all_n + 1)) for n, all_n in zip(own, total))
+                for name, own in table.items()}
+    return PageModel(features, edges, (math.log(0.1), math.log(0.1), math.log(0.8)))
 
 
 def extract_pages(pages: DataFrame, model: PageModel) -> DataFrame:
