@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.parsing import (MEASURES, is_bad_text, kickoff_date,
                                          kickoff_timestamp, parse_decimal)
+from pitchside.session import run_dir
 
 POOL = ("league_id", "season")
 HISTORY_KEY = ("element", "fixture")
@@ -69,12 +70,14 @@ def last_rounds(history: DataFrame, n: int | None, by: tuple[str, ...] = POOL,
 def recent_history(history: DataFrame, n: int = 7) -> DataFrame:
     """Deduplicated history in each pool's last ``n`` rounds.
 
-    All rows of one (element, fixture) describe the same match and so share
-    its round; the round filter therefore runs *before* the deduplicating
-    shuffle, which then moves only the window's rows instead of the whole
-    history.
+    A correction can move a match to another round, so rows are deduplicated
+    before rounds are compared.  The pools' last rounds are written as a small
+    table first: Spark then knows its size and need not shuffle history by pool.
     """
-    return dedupe_history(last_rounds(history, n))
+    spark, current = history.sparkSession, dedupe_history(history)
+    path = run_dir(spark, "last-rounds")
+    current.groupBy(*POOL).agg(F.max("round").alias("round")).write.parquet(path)
+    return last_rounds(current, n, max_source=spark.read.parquet(path))
 
 
 def with_parsed_measures(df: DataFrame, measures=MEASURES) -> DataFrame:

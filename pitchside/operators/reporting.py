@@ -12,25 +12,26 @@ from pyspark.sql.types import StructType
 from pitchside.functions.rounding import round_half_even
 from pitchside.operators.selection import order_slots
 
+#: Keeps spaces, quotes, backslashes, empty text and NULL as they are.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "nullValue": "\\N", "escape": '"'}
+
 REPORT_POSITIONS = ("GKP", "DEF", "MID", "FWD")
 
 
 def write_snapshot(squad: DataFrame, path: str, snapshot_date: dt.date | str) -> None:
     """Write ``squad`` as CSV with a header under ``path/snapshot_date=...``.
 
-    Dynamic partition overwrite replaces only that date's files; snapshots
-    of other dates stay.
+    Only that date's folder is replaced, also by an empty squad; snapshots of
+    other dates stay.
     """
-    out = squad.select(F.lit(str(snapshot_date)).cast("date").alias("snapshot_date"), "*")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).partitionBy("snapshot_date").csv(path))
+    squad.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/snapshot_date={snapshot_date}")
 
 
 def read_snapshots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a snapshot folder back with an explicit schema (snapshot_date first)."""
-    data_schema = StructType([f for f in schema.fields if f.name != "snapshot_date"])
-    df = spark.read.option("header", True).schema(data_schema).csv(path)
-    return df.select("snapshot_date", *data_schema.fieldNames())
+    """Read a snapshot folder back exactly, with an explicit schema that has
+    snapshot_date."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path).select(*schema.fieldNames())
 
 
 def squad_report(squad: DataFrame, metric: str = "mean_ppg_7", group_cols=("league_id", "season"),

@@ -181,8 +181,9 @@ def squad_changes_since_saved(spark: SparkSession, folder: str) -> DataFrame:
                                        "team_name").checkpoint()
     saved = t.saved_squads.where(F.col("scenario") == F.lit("form_default"))
     latest = saved.groupBy(*POOL).agg(F.max("snapshot_date").alias("snapshot_date"))
-    old = saved.join(latest, [*POOL, "snapshot_date"], "inner").select(
-        *POOL, "snapshot_date", "element")
+    old = (saved.join(latest, [*POOL, "snapshot_date"], "inner")
+           .join(new.select(*POOL).distinct(), POOL, "left_semi")  # pools with a new squad
+           .select(*POOL, "snapshot_date", "element"))
     dates = latest.withColumnRenamed("snapshot_date", "saved_date")
     went_out = (old.join(new, [*POOL, "element"], "left_anti")
                 .withColumn("direction", F.lit("out")).drop("snapshot_date"))

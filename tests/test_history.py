@@ -173,3 +173,12 @@ def test_fetch_error_policies(spark):
     with pytest.raises(Exception, match="fetch failed"):
         fetch.fetch_by_key(keys, "player", url, transport=fake_transport,
                            on_error="fail").collect()
+
+
+def test_a_match_moved_to_another_round_leaves_the_window(spark):
+    from pitchside.operators.history import recent_history
+    rows = [(1, 10, 1, "s", 38, "2026-01-01", 5), (1, 10, 1, "s", 20, "2026-01-02", 5),
+            (1, 11, 1, "s", 37, "2026-01-01", 2)]  # made up: match 10 moved from round 38 to 20
+    history = spark.createDataFrame(rows, "element long, fixture long, league_id long, "
+                                          "season string, round int, fetched_at string, total_points int")
+    assert [(r.fixture, r.round) for r in recent_history(history, 7).collect()] == [(11, 37)]
