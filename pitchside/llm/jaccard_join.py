@@ -12,8 +12,10 @@ All members of a key are compared with its smallest document, the lead, first.
 Most near copies are linked then.  For the rest, only the tokens in which a
 document differs from the lead matter: two documents can link only if their
 distances to the lead are small together, or if they share one of the first
-few of those tokens, rarest first.  So groups of near copies never need all
-their pairs, and no link is lost.
+few of those tokens.  Documents that share one and are not all linked yet get
+the nearest of them as their next lead.  What still differs after that is
+compared by pairs.  So groups of near copies never need all their pairs, and no
+link is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from pitchside.session import run_dir, ship_package
 
 #: Tables of more rows than this are joined, not broadcast.
 BROADCAST_ROWS = 500_000
+#: How often groups are compared with a lead before their remaining pairs are.
+LEAD_ROUNDS = 2
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -138,20 +142,18 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair (a, b) with n (size of b's set), differ (tokens in one set
-    only), linked, and changes: the first of those tokens, b's own ones before
-    a's, as many as b can differ in from a set it links with, and one more."""
+    """Every pair (a, b) with n (size of b's set), changes (tokens in one set
+    only), differ (their number) and linked."""
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for x, y in zip(batch["x"], batch["y"]):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                new, gone = (np.setdiff1d(p, q, assume_unique=True) for p, q in ((y, x), (x, y)))
-                n, differ = len(y), len(new) + len(gone)
-                most = (100 - percent) * (n + n * 100 // percent) // (100 + percent)
-                rows.append((n, differ, (100 + percent) * differ <= (100 - percent) * (len(x) + n),
-                             np.concatenate([new, gone])[:most + 1].view(np.int64)))
+                changes = np.setxor1d(x, y, assume_unique=True).view(np.int64)
+                n, differ = len(y), len(changes)
+                linked = (100 + percent) * differ <= (100 - percent) * (len(x) + n)
+                rows.append((n, differ, linked, changes))
             out = pd.DataFrame(rows, columns=["n", "differ", "linked", "changes"])
             out.insert(0, "a", batch["a"].array)
             out.insert(1, "b", batch["b"].array)
@@ -160,7 +162,34 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     one = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"))
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInPandas(
-        sizes, "a long, b long, n int, differ int, linked boolean, changes array<long>")
+        sizes, "a long, b long, n long, differ long, linked boolean, changes array<long>")
+
+
+def open_changes(found: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """The changes by which pairs that may still link can be found.
+
+    ``found`` comes from ``compare``, ``parts`` from ``connected_components``.
+    Changes that only members of one component share lead to no new link.  The
+    others follow, rarest first.  Two documents that link have one in common
+    before either has more changes of its own than they can differ in, so
+    later changes are left out.  ``position`` counts from 0.
+    """
+    placed = found.join(parts.withColumnsRenamed({"id": "b"}), "b", "left").withColumn(
+        "component", F.coalesce("component", "b"))
+    low, high = F.min("component").alias("low"), F.max("component").alias("high")
+    mixed = placed.groupBy("a").agg(low, high).where("low < high").select("a")
+    changes = placed.join(mixed, "a").select("a", "b", "n", "differ", "component",
+                                             F.explode("changes").alias("change"))
+    shared = changes.groupBy("a", "change").agg(low, high, F.count("*").alias("times")).where("low < high")
+    ranked = (changes.join(shared.select("a", "change", "times"), ["a", "change"])
+              .groupBy("a", "b", "n", "differ", "component")
+              .agg(F.sort_array(F.collect_list(F.struct("times", "change"))).alias("changes")))
+    most = F.floor((100 - percent) * (F.col("n") + F.floor(F.col("n") * 100 / percent)) / (100 + percent))
+    return (ranked.select("a", "b", "n", "differ", "component", F.size("changes").alias("found"),
+                          F.posexplode("changes").alias("place", "c"))
+            .select("a", "b", "n", "differ", "component", F.col("c.change").alias("change"),
+                    (F.col("differ") - F.col("found") + F.col("place")).alias("position"))
+            .where(F.col("position") <= most))
 
 
 def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -226,35 +255,36 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     sets = written(texts.join(small_side(wanted), "doc_id").dropDuplicates(["doc_id"])
                    .mapInPandas(tokens, "doc_id long, tokens binary"), "sets")
 
-    first = written(compare(members.where("doc_id != lead").select(
-        F.col("lead").alias("a"), F.col("doc_id").alias("b")), sets, percent), "first")
-    parts = connected_components(first.where("linked"), "first-components")
-
-    def component(column: str) -> DataFrame:
-        return parts.select(F.col("id").alias(column), F.col("component").alias(column + "_component"))
-
-    placed = written(first.join(component("a"), "a", "left").join(component("b"), "b", "left")
-                     .withColumn("a_component", F.coalesce("a_component", "a"))
-                     .withColumn("b_component", F.coalesce("b_component", "b")), "placed")
-    apart = placed.where("a_component != b_component")
-    # The way over the lead is short enough for a link: the best partner shows it.
     near, far = 100 - percent, 100 + percent
-    partner = placed.groupBy("a").agg(
-        F.max(F.struct((near * F.col("n") - far * F.col("differ")).alias("room"), "b")).alias("best"))
-    short = (apart.join(partner, "a").where(F.col("b") != F.col("best.b"))
-             .where(far * F.col("differ") - near * F.col("n") <= F.col("best.room"))
-             .select(F.col("best.b").alias("a"), "b"))
-    own = apart.withColumn("change", F.explode("changes")).alias("l")
-    others = placed.withColumn("change", F.explode("changes")).alias("r")
+    links = spark.createDataFrame([], "a long, b long")
+    for k in range(LEAD_ROUNDS):
+        found = written(compare(members.where("doc_id != lead").select(
+            F.col("lead").alias("a"), F.col("doc_id").alias("b")), sets, percent), f"compared-{k}")
+        # The way over the lead is short enough for a link: the best partner shows it.
+        partner = found.groupBy("a").agg(
+            F.max(F.struct((near * F.col("n") - far * F.col("differ")).alias("room"), "b")).alias("best"))
+        short = (found.where("NOT linked").join(partner, "a").where(F.col("b") != F.col("best.b"))
+                 .where(far * F.col("differ") - near * F.col("n") <= F.col("best.room"))
+                 .select(F.col("best.b").alias("a"), "b"))
+        links = links.union(found.where("linked").select("a", "b")).union(short)
+        rest = written(open_changes(found, connected_components(links, f"components-{k}"), percent),
+                       f"changes-{k}")
+        # Documents with the same change: the nearest to the old lead leads them next.
+        nearest = rest.groupBy("a", "change").agg(F.min(F.struct("differ", "b")).alias("nearest"))
+        if k + 1 < LEAD_ROUNDS:
+            members = written(rest.join(nearest, ["a", "change"]).select(
+                F.col("nearest.b").alias("lead"), F.col("b").alias("doc_id")).distinct(), f"members-{k + 1}")
+    left, right = rest.alias("l"), rest.alias("r")
     limit = near * (F.col("l.n") + F.col("r.n"))
-    alike = own.join(others, (F.col("l.a") == F.col("r.a")) & (F.col("l.change") == F.col("r.change"))
-                     & (F.col("l.b_component") != F.col("r.b_component"))
-                     & (far * F.abs(F.col("l.differ") - F.col("r.differ")) <= limit)
-                     & (far * F.abs(F.col("l.n") - F.col("r.n")) <= limit))
-    pairs = alike.select(F.least("l.b", "r.b").alias("a"), F.greatest("l.b", "r.b").alias("b")).distinct()
-    more = written(compare(pairs, sets, percent), "second")
-    links = (first.where("linked").select("a", "b").union(short)
-             .union(more.where("linked").select("a", "b")))
+    longer = far * (F.col("l.differ") - F.col("r.differ"))
+    alike = left.join(right, (F.col("l.a") == F.col("r.a")) & (F.col("l.change") == F.col("r.change"))
+                      & (F.col("l.b") < F.col("r.b")) & (F.col("l.component") != F.col("r.component"))
+                      & (2 * far * F.col("l.position") <= limit + longer)
+                      & (2 * far * F.col("r.position") <= limit - longer)
+                      & (far * F.abs(F.col("l.n") - F.col("r.n")) <= limit))
+    pairs = alike.select(F.col("l.b").alias("a"), F.col("r.b").alias("b")).distinct()
+    more = written(compare(pairs, sets, percent), "pairs")
+    links = links.union(more.where("linked").select("a", "b"))
     final = connected_components(links)
     whole = (classes.join(final.withColumnRenamed("id", "lead"), "lead", "left")
              .select("class", F.coalesce("component", "lead").alias("component_id")))
