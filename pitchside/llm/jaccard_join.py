@@ -33,8 +33,6 @@ from pitchside.session import run_dir, ship_package
 
 #: Tables of more rows than this are joined, not broadcast.
 BROADCAST_ROWS = 500_000
-#: How often groups are compared with a lead before their remaining pairs are.
-LEAD_ROUNDS = 2
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -192,6 +190,20 @@ def open_changes(found: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
             .where(F.col("position") <= most))
 
 
+def candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs (l, r) of rows of ``open_changes`` with the same change that are in
+    different components and may link, if this is their first common change."""
+    left, right = left.alias("l"), right.alias("r")
+    near, far = 100 - percent, 100 + percent
+    limit = near * (F.col("l.n") + F.col("r.n"))
+    longer = far * (F.col("l.differ") - F.col("r.differ"))
+    return left.join(right, (F.col("l.a") == F.col("r.a")) & (F.col("l.change") == F.col("r.change"))
+                     & (F.col("l.component") != F.col("r.component"))
+                     & (2 * far * F.col("l.position") <= limit + longer)
+                     & (2 * far * F.col("r.position") <= limit - longer)
+                     & (far * F.abs(F.col("l.n") - F.col("r.n")) <= limit))
+
+
 def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -256,35 +268,31 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
                    .mapInPandas(tokens, "doc_id long, tokens binary"), "sets")
 
     near, far = 100 - percent, 100 + percent
-    links = spark.createDataFrame([], "a long, b long")
-    for k in range(LEAD_ROUNDS):
-        found = written(compare(members.where("doc_id != lead").select(
-            F.col("lead").alias("a"), F.col("doc_id").alias("b")), sets, percent), f"compared-{k}")
-        # The way over the lead is short enough for a link: the best partner shows it.
-        partner = found.groupBy("a").agg(
-            F.max(F.struct((near * F.col("n") - far * F.col("differ")).alias("room"), "b")).alias("best"))
-        short = (found.where("NOT linked").join(partner, "a").where(F.col("b") != F.col("best.b"))
-                 .where(far * F.col("differ") - near * F.col("n") <= F.col("best.room"))
-                 .select(F.col("best.b").alias("a"), "b"))
-        links = links.union(found.where("linked").select("a", "b")).union(short)
-        rest = written(open_changes(found, connected_components(links, f"components-{k}"), percent),
-                       f"changes-{k}")
-        # Documents with the same change: the nearest to the old lead leads them next.
-        nearest = rest.groupBy("a", "change").agg(F.min(F.struct("differ", "b")).alias("nearest"))
-        if k + 1 < LEAD_ROUNDS:
-            members = written(rest.join(nearest, ["a", "change"]).select(
-                F.col("nearest.b").alias("lead"), F.col("b").alias("doc_id")).distinct(), f"members-{k + 1}")
-    left, right = rest.alias("l"), rest.alias("r")
-    limit = near * (F.col("l.n") + F.col("r.n"))
-    longer = far * (F.col("l.differ") - F.col("r.differ"))
-    alike = left.join(right, (F.col("l.a") == F.col("r.a")) & (F.col("l.change") == F.col("r.change"))
-                      & (F.col("l.b") < F.col("r.b")) & (F.col("l.component") != F.col("r.component"))
-                      & (2 * far * F.col("l.position") <= limit + longer)
-                      & (2 * far * F.col("r.position") <= limit - longer)
-                      & (far * F.abs(F.col("l.n") - F.col("r.n")) <= limit))
-    pairs = alike.select(F.col("l.b").alias("a"), F.col("r.b").alias("b")).distinct()
-    more = written(compare(pairs, sets, percent), "pairs")
-    links = links.union(more.where("linked").select("a", "b"))
+    first = written(compare(members.where("doc_id != lead").select(
+        F.col("lead").alias("a"), F.col("doc_id").alias("b")), sets, percent), "first")
+    # The way over the lead is short enough for a link: the best partner shows it.
+    partner = first.groupBy("a").agg(
+        F.max(F.struct((near * F.col("n") - far * F.col("differ")).alias("room"), "b")).alias("best"))
+    short = (first.where("NOT linked").join(partner, "a").where(F.col("b") != F.col("best.b"))
+             .where(far * F.col("differ") - near * F.col("n") <= F.col("best.room"))
+             .select(F.col("best.b").alias("a"), "b"))
+    links = written(first.where("linked").select("a", "b").union(short), "first-links")
+    changes = written(open_changes(first, connected_components(links, "first-components"), percent),
+                      "changes")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        ends = pairs.select(F.least("l.b", "r.b").alias("a"), F.greatest("l.b", "r.b").alias("b"))
+        return written(compare(ends.distinct(), sets, percent), name).where("linked").select("a", "b")
+
+    # The document nearest to the lead stands for all that share a change with it.
+    nearest = changes.groupBy("a", "change").agg(
+        F.min(F.struct("differ", "b", "n", "component", "position")).alias("x")).select("a", "change", "x.*")
+    links = links.union(linked(candidates(nearest, changes, percent), "second"))
+    parts = connected_components(links, "second-components").select(
+        F.col("id").alias("b"), F.col("component").alias("now"))
+    changes = changes.join(parts, "b", "left").withColumn("component", F.coalesce("now", "b"))
+    links = links.union(linked(candidates(changes, changes, percent)
+                               .where("l.component < r.component"), "third"))
     final = connected_components(links)
     whole = (classes.join(final.withColumnRenamed("id", "lead"), "lead", "left")
              .select("class", F.coalesce("component", "lead").alias("component_id")))
