@@ -159,21 +159,20 @@ def fixture_difficulty(strengths: DataFrame, aliases: DataFrame) -> DataFrame:
     distinct opponents at home plus distinct opponents away.
 
     Strengths were looked up before alias mapping, so an aliased opponent
-    adds 0 yet counts in the divisor.  Clubs are grouped by feed name, then
-    mapped to canonical names.
+    adds 0 yet counts in the divisor.  Clubs are grouped by canonical name, so
+    one that the feed names in two ways has one row.
     """
     sides = _sides(strengths, {"team": ("home_team", "away_team"),
                                "opponent": ("away_team", "home_team"),
                                "opp_strength": ("away_strength", "home_strength")})
-    agg = (sides.groupBy(*POOL, "team")
+    agg = (remap_column(sides, aliases, "team").groupBy(*POOL, "team")
            .agg(F.coalesce(F.sum("opp_strength"), F.lit(0)).cast("bigint").alias("strength_sum"),
                 (F.count_distinct(F.when(F.col("side") == "home", F.col("opponent")))
                  + F.count_distinct(F.when(F.col("side") == "away", F.col("opponent"))))
                 .cast("bigint").alias("opponents")))
     agg = agg.withColumn("mean_strength",
                          F.try_divide(F.col("strength_sum").cast("double"), F.col("opponents")))
-    return (remap_column(agg, aliases, "team")
-            .select(*POOL, "team", "strength_sum", "opponents", "mean_strength"))
+    return agg.select(*POOL, "team", "strength_sum", "opponents", "mean_strength")
 
 
 def team_xg_conceded(played: DataFrame, aliases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -187,7 +186,7 @@ def team_xg_conceded(played: DataFrame, aliases: DataFrame, by: tuple[str, ...]
                             "xg_against": ("xg_away", "xg_home")}, by)
     home = F.col("side") == "home"
     away = F.col("side") == "away"
-    agg = (sides.groupBy(*POOL, *by, "team")
+    agg = (remap_column(sides, aliases, "team").groupBy(*POOL, *by, "team")
            .agg(F.count_distinct(F.when(home, F.col("opponent"))).alias("n_home"),
                 F.avg(F.when(home, F.col("xg_against"))).alias("m_home"),
                 F.count_distinct(F.when(away, F.col("opponent"))).alias("n_away"),
@@ -198,9 +197,8 @@ def team_xg_conceded(played: DataFrame, aliases: DataFrame, by: tuple[str, ...]
     xgc = F.try_divide(F.col("n_home") * F.col("m_home") + F.col("n_away") * F.col("m_away"),
                        (F.col("n_home") + F.col("n_away")).cast("double"))
     agg = agg.withColumn("team_xgc_per_game", xgc)
-    return (remap_column(agg, aliases, "team")
-            .select(*POOL, *by, "team", F.col("n_home").cast("bigint").alias("n_home"),
-                    F.col("n_away").cast("bigint").alias("n_away"), "team_xgc_per_game"))
+    return agg.select(*POOL, *by, "team", F.col("n_home").cast("bigint").alias("n_home"),
+                      F.col("n_away").cast("bigint").alias("n_away"), "team_xgc_per_game")
 
 
 def team_features(difficulty: DataFrame, xgc: DataFrame) -> DataFrame:
