@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.session import run_dir, ship_package
@@ -247,19 +247,21 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
                "below array<long>, below_need int"), "documents")
     classes = written(docs.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("lead")),
                       "classes")
-    leads = docs.join(classes.where("lead IS NOT NULL").select(F.col("lead").alias("doc_id")),
-                      "doc_id", "left_semi").where("n > 0")
-
-    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("need"), F.col("own").alias("keys")),
-                    F.struct(F.lit(1).alias("side"), F.col("below_need").alias("need"),
-                             F.col("below").alias("keys")))
-    keyed = (leads.select("doc_id", "n", F.explode(sides).alias("s"))
-             .select("doc_id", "n", "s.side", "s.need", F.explode("s.keys").alias("key")))
+    leads = classes.where("lead IS NOT NULL").select(F.col("lead").alias("doc_id"))
+
+    # Keys are most of the data, so their rows are narrow: ``need`` also tells the
+    # level (odd: the one below).  Copies drop out once few keys are left.
+    def sided(keys: str, need: str, side: int) -> Column:
+        return F.struct((F.col(need) * 2 + side).alias("need"), F.col(keys).alias("keys"))
+
+    keyed = (docs.where("n > 0 AND doc_id IS NOT NULL")
+             .select("doc_id", F.inline(F.array(sided("own", "need", 0), sided("below", "below_need", 1))))
+             .select("doc_id", "need", F.explode("keys").alias("key")))
     shared = written(keyed.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
     often = (keyed.join(shared, "key")
-             .groupBy("doc_id", "n", "side", "need").agg(F.collect_list("key").alias("keys"))
-             .where(F.size("keys") >= F.col("need")))
-    close = written(often.select("doc_id", "n", F.explode("keys").alias("key")), "close")
+             .groupBy("doc_id", "need").agg(F.collect_list("key").alias("keys"))
+             .where(F.size("keys") >= F.shiftright("need", 1)).join(leads, "doc_id", "left_semi"))
+    close = written(often.select("doc_id", F.explode("keys").alias("key")), "close")
     leading = close.groupBy("key").agg(F.min("doc_id").alias("lead"), F.count("*").alias("size"))
     members = written(close.join(leading.where("size > 1"), "key").select("lead", "doc_id")
                       .distinct(), "members")
