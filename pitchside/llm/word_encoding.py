@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 from tokenizers import Tokenizer
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Characters below the combining marks, but for the one whose small letter has
 #: a combining mark.  Case, and marks after a letter or digit, can be encoded apart.
 PLAIN = re.compile("[\x21-\u012f\u0131-\u02ff]+")
@@ -47,20 +46,22 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.cached_words = cached_words
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[bytes, bytes] = {}  # by UTF-8 word
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         parts = {}
-        for word in words:
+        for key in words:
+            word = key.decode()
             m = ENDING.fullmatch(word)
             core, tail = m.groups() if m else (word, "")
-            parts[word] = (core.lower() if PLAIN.fullmatch(core) and "<" not in core else core, tail)
+            core = core.lower() if PLAIN.fullmatch(core) and "<" not in core else core
+            parts[key] = core.encode(), tail.encode()
         new = list({x for pair in parts.values() for x in pair if x and x not in self.cache})
-        self.cache.update(zip(new, self._encode_words(new)))
+        self.cache.update(zip(new, self._encode_words([x.decode() for x in new])))
         for word, (core, tail) in parts.items():
             self.cache[word] = self.cache[core] + (self.cache[tail] if tail else b"")
 
@@ -69,7 +70,7 @@ class WordEncoder:
         for chunk in text_chunks(texts):
             if len(self.cache) > self.cached_words:
                 self.cache.clear()
-            words = [WORD.findall(t) for t in chunk]
+            words = [t.encode().split() for t in chunk]  # bytes split at ASCII white space only
             self._learn([w for w in set().union(*words) if w not in self.cache])
             for w in words:
                 yield b"".join(map(self.cache.__getitem__, w))
