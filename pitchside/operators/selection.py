@@ -276,7 +276,7 @@ def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pos_idx = pdf["_pos"].map({p: i for i, p in enumerate(POSITION_ORDER)}).to_numpy()
     team_idx = pd.factorize(pdf["_team"])[0]
     keep = dominance_prune(pos_idx.astype(np.int64), team_idx, pdf["_cost"].to_numpy(np.int64),
-                           pdf["_mq"].to_numpy(np.int64), pdf["_id"].to_numpy(np.int64),
+                           pdf["_mq"].to_numpy(np.int64), pd.factorize(pdf["_id"], sort=True)[0],
                            quotas, cap)
     pdf = pdf[keep].reset_index(drop=True)
     pos_idx, team_idx = pos_idx[keep], team_idx[keep]
@@ -330,7 +330,7 @@ def select_optimal(candidates: DataFrame, metric: str, group_cols=("league_id",
     ``metric`` column equals ``metric_name`` (the few settings rows are
     expanded inline on each candidate), groups become (pool, scenario) and
     the result gains a ``scenario`` column.  Infeasible groups give no
-    rows; other groups go on.
+    rows; other groups go on.  ``id_col`` may be a number or text.
     """
     df, extra = _prepare(candidates, metric, cost_col, position_col, team_col, id_col,
                          rules, scenarios, metric_name)
