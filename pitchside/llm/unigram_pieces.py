@@ -4,8 +4,9 @@ The best segmentation maximises the sum of piece scores.  The search keeps
 only a window as wide as the longest piece: once every path that can still
 win runs through one boundary, the ids before it are final and are given out.
 So a text of any length takes little memory.  Where no piece can cross a
-boundary (a space after a letter), all paths must meet, so the stretches
-between such boundaries are searched once and remembered.
+boundary (a space after a letter, or two characters that no piece holds side by
+side), all paths must meet, so the parts between such boundaries are searched
+alone, and short ones are remembered.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import functools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,23 @@ from pitchside.session import ship_package
 SPACE = "▁"
 
 
+class Remembered(dict):
+    """Results of ``compute`` by text.  Texts of more than ``longest``
+    characters are computed each time; ``most`` results are held at once."""
+
+    def __init__(self, compute: Callable[[str], bytes], longest: int, most: int):
+        super().__init__()
+        self.compute, self.longest, self.most = compute, longest, most
+
+    def __missing__(self, text: str) -> bytes:
+        result = self.compute(text)
+        if len(text) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[text] = result
+        return result
+
+
 class PieceEncoder:
     """Encodes texts as little-endian unsigned 32-bit piece ids.
 
@@ -57,8 +75,7 @@ class PieceEncoder:
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
         self.stretch = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
         self.joined = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
-        self.cache: dict[str, bytes] = {}
-        self.cached = cached
+        self.known = Remembered(self.stretch_ids, 64, cached)
 
     def stream(self, text: str) -> Iterator[int]:
         """The ids of a text whose spaces are already ``SPACE``, as soon as
@@ -97,30 +114,24 @@ class PieceEncoder:
                                     text[start:stop].encode("utf-8", "surrogatepass"))
                 best, back, base = best[meeting - base:], back[meeting - base:], meeting
 
-    def stretch_ids(self, part: str) -> bytes:
-        """The ids of a stretch, remembered.  Where no piece holds the two
-        characters around one of the last boundaries, paths meet there too."""
-        if part not in self.cache:
-            for cut in range(len(part) - 1, max(1, len(part) - 4), -1):
-                if part[cut - 1:cut + 1] not in self.joined:
-                    self.cache[part] = self.stretch_ids(part[:cut]) + self.stretch_ids(part[cut:])
-                    break
-            else:
-                self.cache[part] = b"".join(i.to_bytes(4, "little") for i in self.stream(part))
-        return self.cache[part]
+    def stretch_ids(self, stretch: str) -> bytes:
+        """The ids of a stretch, part by part: paths also meet where no piece
+        holds the two characters around a boundary."""
+        ids, start = bytearray(), 0
+        for cut in range(1, len(stretch)):
+            if stretch[cut - 1:cut + 1] not in self.joined:
+                ids += self.known[stretch[start:cut]]
+                start = cut
+        if start:
+            return bytes(ids + self.known[stretch[start:]])
+        return np.fromiter(self.stream(stretch), "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text; a text starts with a space of its own, an
         empty text has none."""
-        cache = self.cache
-        for chunk in text_chunks(texts):
-            if len(cache) > self.cached:
-                cache.clear()
-            for text in chunk:
-                parts = self.stretch.findall(SPACE + text.replace(" ", SPACE)) if text else []
-                for part in set(parts):
-                    self.stretch_ids(part)
-                yield b"".join(map(cache.__getitem__, parts))
+        for text in texts:
+            parts = self.stretch.findall(SPACE + text.replace(" ", SPACE)) if text else []
+            yield b"".join(map(self.known.__getitem__, parts))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` was given, if it has no ``SPACE`` itself."""

@@ -126,6 +126,12 @@ def test_pieces(odd_documents, no_documents):
     for _ in range(60):
         text = "".join(rng.choice("abcdetionshr é▁▁日🎉") for _ in range(rng.randrange(150)))
         assert list(encoder.stream(text)) == whole(text)
+    # Made-up runs without spaces: Chinese characters, digits, and letters that pieces join.
+    for signs, n in (("的一是不了人我在有他这中大来上国", 5000), ("0123456789", 5000), ("etaoin", 3000)):
+        text = "".join(rng.choice(signs) for _ in range(n))
+        ids = np.frombuffer(next(encoder.encode([text])), "<u4").tolist()
+        assert ids == list(encoder.stream(unigram_pieces.SPACE + text)) and encoder.decode(ids) == text
+    assert max(map(len, encoder.known)) <= 64
     got = unigram_pieces.encode_pieces(odd_documents, path).toPandas()
     assert len(got) == 10 and got.round_trip.all()
     assert unigram_pieces.encode_pieces(no_documents, path).count() == 0
