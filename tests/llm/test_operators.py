@@ -254,3 +254,57 @@ def test_licences(spark):
                    4: (None, None), 5: ("GPL-3.0", None), 6: (None, None), 7: ("MIT", "a/LICENSE"),
                    8: (None, None)}
     assert license_scan.scan_licences(frame.limit(0)).count() == 0
+
+
+MIT_FILE = """MIT License
+
+Copyright (c) 2021 Quillfeather Made-Up Software and contributors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+APACHE_SOURCE = """# Copyright 2021 The Quillfeather Authors. All rights reserved.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+print(1)
+"""
+
+
+def test_whole_licence_files(spark):
+    own = "Quillfeather licence: only people who own a blue hat may run this program."  # made up
+    source = "".join(f"# {line}\n" for line in MIT_FILE.splitlines()) + "print(1)\n"
+    files = [(1, "LICENSE", MIT_FILE), (2, "a.py", "print(1)"), (3, "b/c.py", APACHE_SOURCE),
+             (4, "d/LICENSE", own), (5, "d/e/f.py", "print(1)"), (6, "g/license.py", "print(1)"),
+             (None, "g/h.py", source), (7, "d/i.py", source)]
+    files += [(10 + i, f"{i}/{name}/COPYING", text) for i, (name, text) in enumerate(license_scan.TEMPLATES)]
+    frame = spark.createDataFrame(files, "doc_id long, path string, text string")
+    got = {r.path: (r.licence, r.inherited_from) for r in license_scan.scan_licences(frame).collect()}
+    assert [got.pop(path) for _, path, _ in files[:8]] == [
+        ("MIT", None), ("MIT", "LICENSE"), ("Apache-2.0", None), (None, None), (None, None),
+        ("MIT", "LICENSE"), ("MIT", None), ("MIT", None)]
+    assert got == {f"{i}/{name}/COPYING": (name, None) for i, (name, _) in enumerate(license_scan.TEMPLATES)}
