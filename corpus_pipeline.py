@@ -29,10 +29,21 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    groups = jaccard_join.group_near_copies(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id",
-                     "left_semi").select(docs.columns)
+    """One row of each group of near copies, that with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so rows with a NULL or
+    repeated doc_id are grouped by their texts like all others.
+    """
+    path = run_dir(spark, "numbered-documents")
+    docs.withColumn("row_number_", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)  # written, so the numbers never change
+    groups = jaccard_join.group_near_copies(rows.select(F.col("row_number_").alias("doc_id"), "text"))
+    first = (groups.select(F.col("doc_id").alias("row_number_"), "component_id")
+             .join(rows.select("row_number_", "doc_id"), "row_number_")
+             .groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number_")).alias("first"))
+             .select("first.row_number_"))
+    return rows.join(first, "row_number_", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pitchside.llm import (cover_tree, jaccard_join, license_scan, page_layouts, page_text,
                            pattern_packing, quality_ratio, token_planes, toxicity, unigram_pieces,
                            url_rules)
@@ -308,3 +309,14 @@ def test_whole_licence_files(spark):
         ("MIT", None), ("MIT", "LICENSE"), ("Apache-2.0", None), (None, None), (None, None),
         ("MIT", "LICENSE"), ("MIT", None), ("MIT", None)]
     assert got == {f"{i}/{name}/COPYING": (name, None) for i, (name, _) in enumerate(license_scan.TEMPLATES)}
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    rng = random.Random(8)
+    one, two, three, four = (" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) for _ in range(4))
+    rows = [(None, one), (None, two), (None, two + " end"), (7, three), (7, three), (7, four),
+            (3, three + " end"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "").removesuffix(" end")) for r in got) == sorted(
+        [(0, one), (0, two), (3, three), (7, four), (9, "")])
