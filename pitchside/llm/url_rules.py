@@ -4,7 +4,9 @@ A URL becomes a small set of tokens (host, parent domain, top-level domain,
 language folder, query keys and so on).  FP-growth finds the token sets that
 labelled URLs share; the sets that lead to the label "block" often enough
 become rules.  A rule is looked up by its rarest token, so a URL is compared
-only with rules it can match.  Hand-written site rules come first.
+only with rules it can match.  Single tokens, and the words of host and path,
+are also counted one by one: a site with enough blocked URLs is a rule however
+many other sites there are.  Hand-written site rules come first.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.session import ship_package
+from pitchside.llm.jaccard_join import small_side
+from pitchside.session import run_dir, ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLOCK = "label=block"
@@ -89,6 +92,28 @@ def url_tokens(url: Column) -> Column:
     )))
 
 
+def url_words(url: Column) -> Column:
+    """The distinct words of host and path as tokens."""
+    text = F.translate(F.concat_ws("/", url_host(url), url_path(url)), UPPER, LOWER)
+    return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0))),
+                       lambda word: F.concat(F.lit("word="), F.substring(word, 1, 200)))
+
+
+def all_tokens(url: Column) -> Column:
+    """Tokens and words of a URL; none for NULL."""
+    return F.coalesce(F.array_union(url_tokens(url), url_words(url)), F.array().cast("array<string>"))
+
+
+def single_rules(labelled: DataFrame, min_count: int = 10, min_confidence: float = 0.6) -> DataFrame:
+    """token, blocked (URLs with it and a block label) and confidence of every
+    token that is a rule by itself.  Their number grows with the labelled URLs."""
+    return (labelled.where("url IS NOT NULL AND blocked IS NOT NULL")
+            .select(F.explode(all_tokens(F.col("url"))).alias("token"),
+                    (F.col("blocked") == 1).cast("long").alias("block"))
+            .groupBy("token").agg(F.sum("block").alias("blocked"), F.avg("block").alias("confidence"))
+            .where((F.col("blocked") >= min_count) & (F.col("confidence") >= min_confidence)))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_count: int = 10,
                min_confidence: float = 0.6) -> list[tuple[frozenset[str], float]]:
     """Token sets that lead to a block label, with their confidence.
@@ -146,8 +171,25 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, id_column: str = "page_id"
     if none matches) and confidence.  NULL and malformed URLs have an empty
     host and path and are allowed.  Repeated rows are judged each.
     """
-    ship_package(pages.sparkSession)
-    index = rule_index(mine_rules(labelled, min_support, min_count, min_confidence))
+    spark, path = pages.sparkSession, run_dir(pages.sparkSession, "url-rules")
+    ship_package(spark)
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    labelled = written(labelled.select("url", "blocked"), "labelled")
+    singles = written(single_rules(labelled, min_count, min_confidence), "singles")
+    # At most (tokens of a URL) / min_support single rules are frequent; the others are joined.
+    frequent = F.col("blocked") >= min_support * labelled.where("url IS NOT NULL AND blocked IS NOT NULL").count()
+    mined = dict(mine_rules(labelled, min_support, min_count, min_confidence))
+    mined |= {frozenset([r.token]): r.confidence for r in singles.where(frequent).collect()}
+    index = rule_index(list(mined.items()))
+    rare = small_side(written(singles.where(~frequent), "rare"))
+    hits = small_side(written(
+        pages.select("url", F.explode(all_tokens(F.col("url"))).alias("token")).join(rare, "token")
+        .groupBy("url").agg(F.max(F.struct("confidence", F.col("token").alias("mined_rule"))).alias("single")),
+        "hits"))
 
     @F.pandas_udf("struct<mined_rule: string, confidence: double>")
     def best_rule(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -161,11 +203,13 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, id_column: str = "page_id"
 
     verdicts = dict(rules)
     url = F.col("url")
-    judged = (pages.select(id_column, "url")
-              .select(id_column, url_host(url).alias("host"), url_path(url).alias("path"),
-                      F.coalesce(url_tokens(url), F.array().cast("array<string>")).alias("tokens"))
+    judged = (pages.select(id_column, "url").join(hits, "url", "left")
+              .select(id_column, url_host(url).alias("host"), url_path(url).alias("path"), "single",
+                      all_tokens(url).alias("tokens"))
               .withColumn("rule", site_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("mined", best_rule("tokens")))
+              .withColumn("mined", best_rule("tokens"))
+              .withColumn("mined", F.greatest("single", F.when(
+                  F.col("mined.mined_rule").isNotNull(), F.struct("mined.confidence", "mined.mined_rule")))))
     own = F.lit(None).cast("string")
     for text, verdict in verdicts.items():
         own = F.when(F.col("rule") == text, F.lit(verdict)).otherwise(own)

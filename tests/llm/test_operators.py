@@ -39,6 +39,19 @@ def test_urls(spark):
     assert url_rules.judge_urls(new, labelled.limit(0)).first().verdict == "allow"
 
 
+def test_few_blocked_urls_among_many(spark):
+    # Made-up sites: one with 12 blocked URLs, and 12 with one each that share a word.
+    fine = [(f"http://site{i % 50}.com/p/{i}", 0) for i in range(12000)]
+    spam = [(f"http://zorp.com/p/{i}", 1) for i in range(12)]
+    spam += [(f"http://blarg-{chr(97 + i)}.com/p/{i}", 1) for i in range(12)]
+    labelled = spark.createDataFrame(fine + spam, "url string, blocked int")
+    urls = ["http://zorp.com/p/77", "http://blarg-z.com/p/5", "http://site1.com/p/5", "http://zorp.com/p/77", None]
+    pages = spark.createDataFrame([(1, u) for u in urls], "page_id long, url string")
+    got = sorted((r.host, r.verdict) for r in url_rules.judge_urls(pages, labelled, rules=()).collect())
+    assert got == [("", "allow"), ("blarg-z.com", "block"), ("site1.com", "allow"),
+                   ("zorp.com", "block"), ("zorp.com", "block")]
+
+
 def test_quality(spark, odd_documents, no_documents):
     rng = random.Random(5)
     good = [" ".join(rng.choice("the red fox ran over a small hill".split()) for _ in range(60))
