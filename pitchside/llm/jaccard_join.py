@@ -81,7 +81,9 @@ class TokenClasses:
         linked set must have as well.
 
         Empty classes agree too.  They are no keys, and count off the number,
-        unless a set has so many that nothing would be left; that is rare.
+        unless a set has so many that nothing would be left; that is rare.  Such
+        a set needs one key in common only, as a linked set may have no keys for
+        its own empty classes.
         """
         differ = self.most_different(level) if level >= 0 else 0
         if not differ:
@@ -94,7 +96,7 @@ class TokenClasses:
         keys = mix(mix(total) + np.uint64(level << 32) + np.arange(parts, dtype=np.uint64))
         if empty.sum() < parts - differ:
             return keys[~empty], int(parts - differ - empty.sum())
-        return keys, parts - differ
+        return keys, 1
 
 
 def small_side(table: DataFrame) -> DataFrame:

@@ -194,6 +194,15 @@ def test_near_copies_equal_brute_force(spark, size, percent):
     assert got == components(rows, size, percent)
 
 
+def test_short_near_copies_share_enough_keys():
+    rng, classes = np.random.default_rng(9), jaccard_join.TokenClasses(80)
+    for _ in range(5000):
+        longer = np.unique(rng.integers(0, 2 ** 63, 5, dtype=np.uint64))
+        level = min(classes.level(4), classes.level(5))
+        (a, need_a), (b, need_b) = (classes.keys(x, level) for x in (longer, longer[1:]))
+        assert len(np.intersect1d(a, b)) >= max(need_a, need_b)
+
+
 def test_near_copies_of_odd_rows(odd_documents, no_documents):
     got = [tuple(r) for r in jaccard_join.group_near_copies(odd_documents).collect()]
     assert len(got) == 10 and {c for i, _, c in got if i in (5, 6)} == {5}
