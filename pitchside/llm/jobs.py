@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm import (cover_tree, jaccard_join, page_layouts, page_text, pattern_packing,
-                           quality_ratio, token_planes, toxicity, unigram_pieces, url_rules)
+from pitchside.llm import (cover_tree, filtered_clustering, jaccard_join, length_buckets,
+                           page_layouts, page_text, pattern_packing, quality_ratio, token_planes,
+                           toxicity, unigram_pieces, url_rules, whitening)
 from pitchside.session import run_dir
 from pitchside.sources.tables import read_table
 
@@ -115,3 +116,31 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word shingles agree by nine tenths."""
     return jaccard_join.group_near_copies(read_table(spark, folder, "documents"),
                                           shingle_words=3, percent=90)
+
+
+def bucketed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document as sequences of 1, 2, 4, ... 4096 tokens, read them back and
+    return each one's place in its document and checksum."""
+    target = run_dir(spark, "length-buckets")
+    length_buckets.write_length_buckets(read_table(spark, folder, "documents"),
+                                        tokenizer_file("word_bpe_49k.json"), target)
+    return length_buckets.read_length_buckets(spark, target).select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.lit(0).cast("long").alias("offset"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 16 whitened principal components of the table."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", cover_tree.whole_vector(F.col("embedding"), 64).alias("vector"))
+    return whitening.whiten_vectors(vectors).withColumn("deviation",
+                                                        F.col("deviation").try_cast("long"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of 64 components in one of 8 clusters."""
+    vectors = read_table(spark, folder, "embeddings").where(F.size("embedding") == 64).select(
+        "vec_id", cover_tree.whole_vector(F.col("embedding"), 1024).alias("vector"))
+    return filtered_clustering.cluster_vectors(vectors).withColumns(
+        {c: F.col(c).try_cast("long") for c in ("distance", "cluster_inertia", "inertia")})
