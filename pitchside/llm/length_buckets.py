@@ -45,23 +45,28 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, end_id: int) ->
                                    "ids binary")
 
 
-def binary_pieces(ids: Column, longest: int) -> Column:
-    """Array of (start, length, ids): pieces of ``longest`` ids first, then one for
-    each binary digit of the rest, longest first."""
-    tokens = (F.length(ids) / 4).cast("long")
-    shorter = [F.lit(longest >> k) for k in range(1, longest.bit_length())]
-    lengths = F.concat(
-        F.array_repeat(F.lit(longest), F.floor(tokens / longest).cast("int")),
-        F.filter(F.array(*shorter), lambda size: tokens.bitwiseAND(size.cast("long")) > 0)
-        if shorter else F.array().cast("array<int>"))
+def binary_lengths(tokens: Column, longest: int) -> Column:
+    """Array of piece lengths: ``longest`` as often as it fits, then the binary digits of
+    the rest, largest first."""
+    digits = [tokens.bitwiseAND(F.lit(longest >> k).cast("long")) for k in range(1, longest.bit_length())]
+    return F.concat(F.array_repeat(F.lit(longest).cast("long"), F.floor(tokens / longest).cast("int")),
+                    F.array_remove(F.array(*digits, F.lit(0).cast("long")), 0))
 
-    def piece(length: Column, number: Column) -> Column:
-        start = F.when(length == longest, number.cast("long") * longest).otherwise(
-            tokens - tokens % (2 * length))
-        return F.struct(start.alias("start"), length.alias("length"), F.substring(
-            ids, (4 * start + 1).cast("int"), 4 * length).alias("ids"))
 
-    return F.transform(lengths, piece)
+def cut_pieces(encoded: DataFrame, longest: int) -> DataFrame:
+    """Every document's pieces: doc_id, start, doc_tokens, ids and length.
+
+    Plain functions only, so that Spark compiles the step into one loop and cuts each
+    piece out of the document's ids without copying them for every piece.
+    """
+    tokens, length = F.col("doc_tokens"), F.col("length")
+    start = F.when(length == longest, F.col("number") * F.col("length")).otherwise(
+        tokens - tokens % (2 * length))
+    return (encoded.withColumn("doc_tokens", (F.length("ids") / 4).cast("long"))
+            .select("*", F.posexplode(binary_lengths(tokens, longest)).alias("number", "length"))
+            .select("doc_id", start.alias("start"), "doc_tokens",
+                    F.substring("ids", (4 * start + 1).cast("int"), (4 * length).cast("int")).alias("ids"),
+                    length.cast("int").alias("length")))
 
 
 def write_length_buckets(documents: DataFrame, tokenizer_path: str, path: str,
@@ -75,11 +80,8 @@ def write_length_buckets(documents: DataFrame, tokenizer_path: str, path: str,
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"longest must be a power of two, not {longest}")
-    encoded = encode_documents(documents, tokenizer_path, end_id)
-    (encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("doc_tokens"),
-                    F.explode(binary_pieces(F.col("ids"), longest)).alias("piece"))
-     .select("doc_id", "piece.start", "doc_tokens", "piece.ids",
-             F.monotonically_increasing_id().alias("sequence_id"), "piece.length")
+    pieces = cut_pieces(encode_documents(documents, tokenizer_path, end_id), longest)
+    (pieces.withColumn("sequence_id", F.monotonically_increasing_id())
      .write.partitionBy("length").option("compression", "zstd").parquet(path))
 
 
