@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.operators.history import (dedupe_history, last_rounds, recent_history,
-                                         with_parsed_measures)
+                                         saved_current, with_parsed_measures)
 from pitchside.operators.stars import (STATS_MEASURES, attach_player_dims, club_by_id,
                                        player_dim, position_dim)
 
 POOL = ("league_id", "season")
+POINTS = ("element", *POOL, "round", "total_points")
 
 
 def points_per_game(history: DataFrame, n: int = 7) -> DataFrame:
@@ -19,7 +20,7 @@ def points_per_game(history: DataFrame, n: int = 7) -> DataFrame:
     The divisor is the rows present: zero-minute rows count, a double round
     counts twice.  Aggregated per element with map-side partial sums.
     """
-    return (recent_history(history, n)
+    return (recent_history(history, n, POINTS)
             .groupBy("element", *POOL)
             .agg(F.count(F.lit(1)).alias("matches"), F.avg("total_points").alias("mean_ppg")))
 
@@ -33,20 +34,25 @@ def points_per_game_current(current: DataFrame, n: int = 7) -> DataFrame:
 def attach_form(history: DataFrame, n: int = 7, name: str | None = None) -> DataFrame:
     """Each recent row with its player's mean points over the window."""
     name = name or f"mean_ppg_{n}"
-    recent = recent_history(history, n)
+    recent = recent_history(history, n, (*POINTS, "fixture"))
     return recent.withColumn(name, F.avg("total_points").over(Window.partitionBy("element")))
 
 
 def form_candidates(history: DataFrame, players: DataFrame, teams: DataFrame,
                     positions: DataFrame, n: int = 7, metric: str = "mean_ppg_7") -> DataFrame:
-    """One candidate row per player with history in the pool's last ``n`` rounds.
+    """One candidate row per player with history in the pool's last ``n`` rounds."""
+    return recent_candidates(recent_history(history, n, POINTS), players, teams, positions, metric)
+
+
+def recent_candidates(recent: DataFrame, players: DataFrame, teams: DataFrame,
+                      positions: DataFrame, metric: str = "mean_ppg_7") -> DataFrame:
+    """One candidate row per player of ``recent``, rows that all count for the mean.
 
     Equivalent to the star join of recent rows followed by a distinct over
     the player columns, but the mean is computed per element first so the
     dimension joins see one row per player.
     """
-    form = (recent_history(history, n).groupBy("element")
-            .agg(F.avg("total_points").alias(metric)))
+    form = recent.groupBy("element").agg(F.avg("total_points").alias(metric))
     return attach_player_dims(form, players, teams, positions).select(
         "element", *POOL, "web_name", "now_cost", "player_position", "team_name",
         "chance_of_playing_next_round", metric)
@@ -106,23 +112,26 @@ def enrich_scores(scored: DataFrame, players: DataFrame, teams: DataFrame) -> Da
             .join(club_by_id(teams), [*POOL, "team"], "left"))
 
 
-def season_form_table(history: DataFrame, n: int = 7) -> DataFrame:
-    """Per player and round r of the pool: mean points over the player's rows
-    in rounds r-n+1..r, for every round r present in the pool.
+def rounds_ahead(current: DataFrame, later: int) -> DataFrame:
+    """Every player's ``matches`` and ``points`` of each round, once for the round
+    itself and once for each of the ``later`` rounds after it (``target``).
 
-    Per (element, round) sums are expanded to the n rounds they feed and
-    joined to the rounds present, so the work stays linear in the input.
+    Rounds are summed first and dealt by player, so the copies stay in the task
+    that makes them, also when they are then grouped by player and target.
     """
-    cur = dedupe_history(history)
-    per_round = (cur.groupBy("element", *POOL, "round")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_points").alias("_pts")))
-    # Rows of one match share its round, so the rounds present come from a
-    # narrow scan of the raw rows rather than a second deduplication.
-    rounds = history.select(*POOL, F.col("round").alias("target")).distinct()
-    fed = per_round.withColumn("target", F.explode(F.sequence("round", F.col("round") + (n - 1))))
-    return (fed.join(rounds, [*POOL, "target"], "inner")
-            .groupBy("element", *POOL, "target")
-            .agg(F.sum("_n").alias("matches"), F.sum("_pts").alias("_pts"))
-            .select("element", *POOL, F.col("target").alias("round"),
-                    F.col("matches").cast("bigint").alias("matches"),
-                    (F.col("_pts") / F.col("matches")).alias("form")))
+    return (current.groupBy("element", *POOL, "round")
+            .agg(F.count(F.lit(1)).alias("matches"), F.sum("total_points").alias("points"))
+            .repartition("element")
+            .withColumn("target", F.explode(F.sequence("round", F.col("round") + later))))
+
+
+def season_form_table(history: DataFrame, n: int = 7) -> DataFrame:
+    """Per player and round r of the pool: mean points over the player's rows
+    in rounds r-n+1..r, for every round r present in the pool's current history."""
+    current = saved_current(history, POINTS)
+    rounds = current.select(*POOL, F.col("round").alias("target")).distinct()
+    return (rounds_ahead(current, n - 1).groupBy("element", *POOL, "target")
+            .agg(F.sum("matches").alias("matches"),
+                 (F.sum("points") / F.sum("matches")).alias("form"))
+            .join(rounds, [*POOL, "target"])
+            .select("element", *POOL, F.col("target").alias("round"), "matches", "form"))

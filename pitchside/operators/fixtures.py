@@ -86,7 +86,7 @@ def _as_of(as_of: str | dt.datetime) -> Column:
     return naive_literal(as_of)
 
 
-def _typed_times(fixtures: DataFrame) -> DataFrame:
+def typed_times(fixtures: DataFrame) -> DataFrame:
     return dedupe_fixtures(fixtures).withColumn("kickoff", fixture_timestamp("datetime"))
 
 
@@ -96,7 +96,7 @@ def upcoming_fixtures(fixtures: DataFrame, as_of: str = DEFAULT_AS_OF,
     Names trimmed, not alias-mapped."""
     start = _as_of(as_of)
     end = start + F.make_dt_interval(F.lit(horizon_days))
-    return (_typed_times(fixtures)
+    return (typed_times(fixtures)
             .where((F.col("kickoff") >= start) & (F.col("kickoff") < end))
             .select("id", "league_id", "season", F.trim("home_team").alias("home_team"),
                     F.trim("away_team").alias("away_team"), "kickoff"))
@@ -113,7 +113,7 @@ def played_fixtures(fixtures: DataFrame, as_of: str = DEFAULT_AS_OF,
     both played and upcoming.
     """
     end = _as_of(as_of)
-    f = _typed_times(fixtures).where(F.col("kickoff") <= end)
+    f = typed_times(fixtures).where(F.col("kickoff") <= end)
     extra: list[str] = []
     if isinstance(min_date, DataFrame):
         extra = [c for c in min_date.columns if c not in (*POOL, "min_date")]
@@ -135,13 +135,13 @@ def _strength_by_name(teams: DataFrame, prefix: str) -> DataFrame:
             .agg(F.max("strength").alias(f"{prefix}_strength")))
 
 
-def fixture_strengths(upcoming: DataFrame, teams: DataFrame) -> DataFrame:
+def fixture_strengths(upcoming: DataFrame, teams: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each upcoming fixture with both sides' club strength, looked up by the
     exact feed name (so an aliased name gets NULL)."""
     return (upcoming
             .join(_strength_by_name(teams, "home"), ["league_id", "season", "home_team"], "left")
             .join(_strength_by_name(teams, "away"), ["league_id", "season", "away_team"], "left")
-            .select("id", "league_id", "season", "home_team", "away_team",
+            .select("id", "league_id", "season", *by, "home_team", "away_team",
                     "home_strength", "away_strength"))
 
 
@@ -154,25 +154,25 @@ def _sides(df: DataFrame, fields: dict[str, tuple[str, str]], by: tuple[str, ...
     return df.select(*POOL, *by, F.inline(F.array(side("home", 0), side("away", 1))))
 
 
-def fixture_difficulty(strengths: DataFrame, aliases: DataFrame) -> DataFrame:
+def fixture_difficulty(strengths: DataFrame, aliases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per club: summed opponent strength over upcoming fixtures divided by
     distinct opponents at home plus distinct opponents away.
 
     Strengths were looked up before alias mapping, so an aliased opponent
-    adds 0 yet counts in the divisor.  Clubs are grouped by canonical name, so
+    adds 0 yet counts in the divisor.  ``by`` adds grouping keys.  Clubs are grouped by canonical name, so
     one that the feed names in two ways has one row.
     """
     sides = _sides(strengths, {"team": ("home_team", "away_team"),
                                "opponent": ("away_team", "home_team"),
-                               "opp_strength": ("away_strength", "home_strength")})
-    agg = (remap_column(sides, aliases, "team").groupBy(*POOL, "team")
+                               "opp_strength": ("away_strength", "home_strength")}, by)
+    agg = (remap_column(sides, aliases, "team").groupBy(*POOL, *by, "team")
            .agg(F.coalesce(F.sum("opp_strength"), F.lit(0)).cast("bigint").alias("strength_sum"),
                 (F.count_distinct(F.when(F.col("side") == "home", F.col("opponent")))
                  + F.count_distinct(F.when(F.col("side") == "away", F.col("opponent"))))
                 .cast("bigint").alias("opponents")))
     agg = agg.withColumn("mean_strength",
                          F.try_divide(F.col("strength_sum").cast("double"), F.col("opponents")))
-    return agg.select(*POOL, "team", "strength_sum", "opponents", "mean_strength")
+    return agg.select(*POOL, *by, "team", "strength_sum", "opponents", "mean_strength")
 
 
 def team_xg_conceded(played: DataFrame, aliases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

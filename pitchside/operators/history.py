@@ -7,12 +7,14 @@ same (player, match) with a newer ``fetched_at``.  Every consumer reads the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.parsing import (MEASURES, is_bad_text, kickoff_date,
                                          kickoff_timestamp, parse_decimal)
-from pitchside.session import run_dir
+from pitchside.session import save_table
 
 POOL = ("league_id", "season")
 HISTORY_KEY = ("element", "fixture")
@@ -67,17 +69,24 @@ def last_rounds(history: DataFrame, n: int | None, by: tuple[str, ...] = POOL,
             .drop("_max_round"))
 
 
-def recent_history(history: DataFrame, n: int = 7) -> DataFrame:
+def saved_current(history: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Current history with the given columns (default: all), written to the
+    shared folder once.
+
+    Trailing windows need the pools' last rounds before their rows.  Read from
+    the written table, both come from one deduplication, and Spark knows how
+    small the table of last rounds is.
+    """
+    return save_table(dedupe_history(history).select(*columns or history.columns), "current-history")
+
+
+def recent_history(history: DataFrame, n: int = 7, columns: Sequence[str] = ()) -> DataFrame:
     """Deduplicated history in each pool's last ``n`` rounds.
 
     A correction can move a match to another round, so rows are deduplicated
-    before rounds are compared.  The pools' last rounds are written as a small
-    table first: Spark then knows its size and need not shuffle history by pool.
+    before rounds are compared.  ``columns`` must have the pool and the round.
     """
-    spark, current = history.sparkSession, dedupe_history(history)
-    path = run_dir(spark, "last-rounds")
-    current.groupBy(*POOL).agg(F.max("round").alias("round")).write.parquet(path)
-    return last_rounds(current, n, max_source=spark.read.parquet(path))
+    return last_rounds(saved_current(history, columns), n)
 
 
 def with_parsed_measures(df: DataFrame, measures=MEASURES) -> DataFrame:
@@ -87,7 +96,7 @@ def with_parsed_measures(df: DataFrame, measures=MEASURES) -> DataFrame:
 
 def window_start_date(history: DataFrame, n: int = 5, by: tuple[str, ...] = POOL) -> DataFrame:
     """Per pool, the earliest kickoff date within the last ``n`` rounds."""
-    recent = recent_history(history, n)
+    recent = recent_history(history, n, [*by, "round", "kickoff_time"])
     return recent.groupBy(*by).agg(F.min(kickoff_date("kickoff_time")).alias("min_date"))
 
 

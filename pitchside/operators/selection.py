@@ -23,6 +23,8 @@ Metrics are quantised to integers (millionths) so sums and ties are exact.
 from __future__ import annotations
 
 import itertools
+import operator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -174,98 +176,139 @@ def dominance_prune(pos_idx: np.ndarray, team_idx: np.ndarray, costs: np.ndarray
 # ---------------------------------------------------------------------------
 # Exact search on one group (runs inside applyInPandas).
 
-def solve_squad(costs: np.ndarray, values: np.ndarray, pos_idx: np.ndarray,
-                team_idx: np.ndarray, quotas: list[int], budget: int,
-                cap: int) -> list[int] | None:
-    """Indices of an optimal squad, or None when no squad is feasible.
+def out_of_reach(dtype: np.dtype) -> int:
+    """The total of a state that no players reach, far below every real one."""
+    return -(2 ** 30) if dtype == np.int32 else np.iinfo(np.int64).min // 4
 
-    Maximises sum(values) with sum(costs) <= budget, exactly ``quotas[p]``
-    players of each position p and at most ``cap`` per club.  Dynamic
-    program over (count per position, money spent); clubs are folded in
-    one at a time with a per-club count dimension, so the cap is exact.
+
+def fold_clubs(costs: np.ndarray, values: np.ndarray, counted: np.ndarray,
+               team_idx: np.ndarray, limits: list[int], budget: int,
+               cap: int) -> tuple[np.ndarray, list[tuple[list[int], np.ndarray]]]:
+    """The highest total for every (count of each kind, money spent), and what
+    ``trace_squad`` needs to find the players behind it.
+
+    ``counted`` has a row per player and says, for each of the ``limits``, by how much
+    the player counts towards it.  Clubs are folded in one at a time with a per-club
+    count dimension, so the cap is exact.
     """
-    n_pos = len(quotas)
-    # Every squad holds exactly quotas[p] players of position p, so paying
-    # each position's cheapest price up front and charging only the excess
-    # leaves the choice unchanged and shrinks the money axis.
-    floors = np.zeros(n_pos, dtype=np.int64)
-    for p, q in enumerate(quotas):
-        if q > 0:
-            priced = costs[pos_idx == p]
-            if priced.size < q:
-                return None
-            floors[p] = priced.min()
-    budget = int(budget - sum(int(q) * int(f) for q, f in zip(quotas, floors)))
-    if budget < 0:
-        return None
-    costs = costs - floors[pos_idx]
-    shape = tuple(q + 1 for q in quotas) + (budget + 1,)
+    shape = tuple(q + 1 for q in limits) + (budget + 1,)
     # 32-bit cells halve the memory traffic when no squad total can come
     # near the sentinel; otherwise 64-bit.
-    span = int(np.abs(values).max(initial=0)) * max(sum(quotas), 1)
+    span = int(np.abs(values).max(initial=0)) * max(sum(limits), 1)
     dtype = np.int32 if span < 2 ** 28 else np.int64
-    neg = -(2 ** 30) if dtype is np.int32 else np.iinfo(np.int64).min // 4
+    neg = out_of_reach(np.dtype(dtype))
     table = np.full(shape, neg, dtype=dtype)
-    table[(0,) * n_pos + (0,)] = 0
+    table[(0,) * len(shape)] = 0
     saved: list[tuple[list[int], np.ndarray]] = []
     order = np.lexsort((-values, team_idx))
+    fits = (counted <= np.asarray(limits)).all(axis=1) & (costs <= budget)
     for team in pd.unique(team_idx[order]):
-        members = [int(i) for i in order if team_idx[i] == team
-                   and quotas[pos_idx[i]] > 0 and costs[i] <= budget]
+        members = [int(i) for i in order if team_idx[i] == team and fits[i]]
         if not members:
             continue
         before = table
         layers = [before] + [np.full(shape, neg, dtype=dtype)
                              for _ in range(min(cap, len(members)))]
         for j in members:
-            p, w, v = int(pos_idx[j]), int(costs[j]), int(values[j])
-            src = [slice(None)] * n_pos + [slice(0, budget + 1 - w)]
-            dst = [slice(None)] * n_pos + [slice(w, budget + 1)]
-            src[p] = slice(0, quotas[p])
-            dst[p] = slice(1, quotas[p] + 1)
-            src_t, dst_t = tuple(src), tuple(dst)
+            steps, v = [*counted[j].tolist(), int(costs[j])], int(values[j])
+            src_t = tuple(slice(0, n - step) for n, step in zip(shape, steps))
+            dst_t = tuple(slice(step, n) for n, step in zip(shape, steps))
             for c in range(len(layers) - 1, 0, -1):
                 np.maximum(layers[c][dst_t], layers[c - 1][src_t] + v, out=layers[c][dst_t])
         table = np.maximum.reduce(layers)
         saved.append((members, before))
-
-    full = table[tuple(quotas)]
-    best_cost = int(np.argmax(full))
-    best = int(full[best_cost])
-    if best <= neg // 2:
-        return None
-
-    # Walk back club by club: find the subset that produced each value.
-    state = list(quotas) + [best_cost]
-    target = best
+    return table, saved
+
+
+def club_choices(members: list[int], before: np.ndarray, state: tuple[int, ...], target: int,
+                 steps: list[list[int]], values: list[int],
+                 cap: int) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
+    """Every (players of one club, state before them) that leads to ``target`` in ``state``."""
+    for size in range(min(cap, len(members)) + 1):
+        for combo in itertools.combinations(members, size):
+            past = state
+            for j in combo:
+                past = tuple(map(operator.sub, past, steps[j]))
+            if min(past) >= 0 and before[past] + sum(values[j] for j in combo) == target:
+                yield combo, past
+
+
+def trace_squad(saved: list[tuple[list[int], np.ndarray]], state: tuple[int, ...], target: int,
+                steps: list[list[int]], values: list[int], cap: int) -> list[int]:
+    """One choice of players that gives ``target`` in ``state``, found club by club from
+    the last; ``steps`` has what each player adds to the state."""
     chosen: list[int] = []
     for members, before in reversed(saved):
-        found = False
-        for size in range(0, min(cap, len(members)) + 1):
-            for combo in itertools.combinations(members, size):
-                s = list(state)
-                ok = True
-                for j in combo:
-                    s[pos_idx[j]] -= 1
-                    s[-1] -= int(costs[j])
-                    if s[pos_idx[j]] < 0 or s[-1] < 0:
-                        ok = False
-                        break
-                if not ok:
-                    continue
-                if before[tuple(s)] + sum(int(values[j]) for j in combo) == target:
-                    chosen.extend(combo)
-                    state = s
-                    target = int(before[tuple(s)])
-                    found = True
-                    break
-            if found:
-                break
-        if not found:
-            raise RuntimeError("squad reconstruction failed")
+        combo, state = next(club_choices(members, before, state, target, steps, values, cap))
+        chosen.extend(combo)
+        target = int(before[state])
     return chosen
 
 
+def first_squad(saved: list[tuple[list[int], np.ndarray]], state: tuple[int, ...], target: int,
+                steps: list[list[int]], values: list[int], cap: int, ids: np.ndarray) -> list[int]:
+    """As ``trace_squad``, but of all such choices the one whose ascending list of ids
+    comes first."""
+    ranks = np.argsort(np.argsort(ids)).tolist()
+    # Of two squads the one with the smallest id that the other lacks comes first: as
+    # sums of powers of two, it is the larger one.
+    weight = [1 << (len(ids) - rank) for rank in ranks]
+    ahead = {state: 0}  # the best weight of the later clubs' players, by state
+    targets = {state: target}
+    for members, before in reversed(saved):
+        found: dict[tuple[int, ...], int] = {}
+        for now, later in ahead.items():
+            for combo, past in club_choices(members, before, now, targets[now], steps, values, cap):
+                found[past] = max(found.get(past, 0), later + sum(weight[j] for j in combo))
+        ahead, targets = found, {past: int(before[past]) for past in found}
+    best = max(ahead.values())
+    return [j for j, w in enumerate(weight) if best & w]
+
+
+def price_floors(costs: np.ndarray, pos_idx: np.ndarray, quotas: list[int],
+                 budget: int) -> tuple[np.ndarray, int] | None:
+    """Costs above each position's cheapest player and what is left of the budget for
+    them; None if a position has too few players or money is short.
+
+    Every squad holds exactly quotas[p] players of position p, so paying each
+    position's cheapest price up front leaves the choice unchanged and shrinks the
+    money axis.
+    """
+    floors = np.zeros(len(quotas), dtype=np.int64)
+    for p, q in enumerate(quotas):
+        if q > 0:
+            priced = costs[pos_idx == p]
+            if priced.size < q:
+                return None
+            floors[p] = priced.min()
+    left = int(budget - sum(int(q) * int(f) for q, f in zip(quotas, floors)))
+    return (costs - floors[pos_idx], left) if left >= 0 else None
+
+
+def solve_squad(costs: np.ndarray, values: np.ndarray, pos_idx: np.ndarray,
+                team_idx: np.ndarray, quotas: list[int], budget: int,
+                cap: int, ids: np.ndarray | None = None) -> list[int] | None:
+    """Indices of an optimal squad, or None when no squad is feasible.
+
+    Maximises sum(values) with sum(costs) <= budget, exactly ``quotas[p]``
+    players of each position p and at most ``cap`` per club.  With ``ids``, ties go
+    to the lowest cost and then to the ascending list of ids that comes first.
+    """
+    priced = price_floors(costs, pos_idx, quotas, budget)
+    if priced is None:
+        return None
+    costs, budget = priced
+    counted = np.eye(len(quotas), dtype=np.int64)[pos_idx]
+    table, saved = fold_clubs(costs, values, counted, team_idx, quotas, budget, cap)
+    full = table[tuple(quotas)]
+    spent = int(np.argmax(full))  # the lowest cost of the best total
+    if full[spent] <= out_of_reach(table.dtype) // 2:
+        return None
+    args = (saved, (*quotas, spent), int(full[spent]), np.column_stack([counted, costs]).tolist(),
+            values.tolist(), cap)
+    return trace_squad(*args) if ids is None else first_squad(*args, ids)
+
+
 def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
     if pdf.empty:
         return pdf

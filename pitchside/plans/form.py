@@ -7,6 +7,7 @@ of one data folder and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ FORM_SQUAD_COLUMNS = ["league_id", "season", "slot", "element", "web_name", "tea
                       "player_position", "now_cost", "chance_of_playing_next_round", FORM_METRIC]
 
 
-def present_form_squad(squad: DataFrame) -> DataFrame:
-    return squad.select(*FORM_SQUAD_COLUMNS).withColumn(FORM_METRIC,
-                                                        round_half_even(FORM_METRIC, 2))
+def present_form_squad(squad: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    return squad.select(*FORM_SQUAD_COLUMNS, *more).withColumn(FORM_METRIC,
+                                                               round_half_even(FORM_METRIC, 2))
 
 
 # -- jobs ---------------------------------------------------------------------
@@ -199,25 +200,21 @@ def form_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
     For each pool and round r from 8 to the pool's last round, candidates
     are scored on rounds r-7..r-1 and the optimal squad is chosen; its
-    points in round r are then summed.  Each current history row is
-    expanded to the rounds r..r+7 it matters for, so one grouped pass gives
-    both the trailing form (the rows before r) and the points scored in r,
-    and every (pool, round) selection runs as one group of a single grouped
-    job that carries the round's points along.
+    points in round r are then summed.  Each of a player's rounds counts for
+    itself and the 7 after it, so one grouped pass gives both the trailing form
+    and the points scored in r, and every (pool, round) selection runs as one
+    group of a single grouped job that carries the round's points along.
     """
     t = Tables(spark, folder)
-    cur = history.dedupe_history(t.match_history).select(
-        "element", *POOL, "round", "total_points")
-    maxima = history.pool_max_round(t.match_history)
-    fed = (cur.withColumn("target", F.explode(F.sequence(F.col("round"),
-                                                         F.col("round") + FORM_ROUNDS)))
-           .join(maxima, POOL, "inner")
-           .where((F.col("target") >= FORM_ROUNDS + 1) & (F.col("target") <= F.col("_max_round"))))
+    cur = history.saved_current(t.match_history, features.POINTS)
     before = F.col("target") > F.col("round")
-    per = (fed.groupBy("element", "target")
-           .agg(F.avg(F.when(before, F.col("total_points"))).alias(FORM_METRIC),
-                F.sum(F.when(~before, F.col("total_points"))).alias("_round_points"))
-           .where(F.col(FORM_METRIC).isNotNull()))
+    per = (features.rounds_ahead(cur, FORM_ROUNDS).where(F.col("target") > FORM_ROUNDS)
+           .groupBy("element", *POOL, "target")
+           .agg((F.sum(F.when(before, F.col("points"))) / F.sum(F.when(before, F.col("matches"))))
+                .alias(FORM_METRIC),
+                F.sum(F.when(~before, F.col("points"))).alias("_round_points"))
+           .where(F.col(FORM_METRIC).isNotNull())
+           .join(history.pool_max_round(cur), POOL).where(F.col("target") <= F.col("_max_round")))
     cands = stars.attach_player_dims(per, t.players, t.teams, t.positions).select(
         "element", *POOL, "target", "now_cost", "player_position", "team_name", FORM_METRIC,
         "_round_points")

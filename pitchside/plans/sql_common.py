@@ -26,7 +26,7 @@ CURRENT_HISTORY = """current_history AS (
   QUALIFY row_number() OVER (PARTITION BY element, fixture ORDER BY fetched_at DESC,
           total_points ASC NULLS LAST, bonus ASC NULLS LAST, minutes ASC NULLS LAST) = 1
 ), pool_max AS (
-  SELECT league_id, season, max(round) AS max_round FROM match_history GROUP BY ALL
+  SELECT league_id, season, max(round) AS max_round FROM current_history GROUP BY ALL
 )"""
 
 

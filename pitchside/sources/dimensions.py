@@ -6,15 +6,21 @@ A service delivers ``{"elements": [...], "teams": [...], "element_types":
 with ``from_json`` against explicit schemas, and each array is expanded
 with ``inline`` into its own table.  A document missing a section fails
 the read: a partial set of dimensions would silently drop players later.
+
+A table of fetched documents, with failed and older ones among them, goes
+through ``parse_dimension_documents`` and ``newest_dimensions`` instead: each
+pool's tables come from its newest good document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+POOL = ("league_id", "season")
+
 PLAYER = StructType([
     StructField("id", LongType()), StructField("web_name", StringType()),
     StructField("first_name", StringType()), StructField("second_name", StringType()),
@@ -66,3 +72,34 @@ def read_dimensions(docs: DataFrame, body_col: str = "body",
     out = {name: parsed.select(F.inline(F.col(f"d.{key}"))) for name, (key, _) in SECTIONS.items()}
     out["positions"] = out["positions"].dropDuplicates()
     return out
+
+
+def parse_dimension_documents(docs: DataFrame) -> DataFrame:
+    """One row per fetched document: its pool, fetched_at, ``reason`` (NULL for a good
+    one: status 200 and an object with all three arrays) and the arrays."""
+    parsed = docs.withColumn("d", F.from_json("body", DOCUMENT))
+    missing = F.lit(False)
+    for key, _ in SECTIONS.values():
+        missing = missing | F.col(f"d.{key}").isNull()
+    reason = (F.when(F.col("status") != 200, "status").when(F.col("body").isNull(), "null_body")
+              .when(missing, "invalid_json"))
+    return parsed.select("doc_id", *POOL, "fetched_at", reason.alias("reason"),
+                         *[F.col(f"d.{key}").alias(name) for name, (key, _) in SECTIONS.items()])
+
+
+def newest_dimensions(parsed: DataFrame) -> DataFrame:
+    """Each pool's newest good document (ties: larger doc_id)."""
+    newest = Window.partitionBy(*POOL).orderBy(F.desc("fetched_at"), F.desc("doc_id"))
+    return (parsed.where("reason IS NULL").withColumn("_rn", F.row_number().over(newest))
+            .where("_rn = 1").drop("_rn"))
+
+
+def dimension_table(newest: DataFrame, name: str) -> DataFrame:
+    """The typed rows of one section ("players", "teams" or "positions") with their pool.
+    Where an array repeats an id, its last item counts."""
+    fields = [f.name for f in SECTIONS[name][1] if f.name not in (*POOL, "updated_at")]
+    last = Window.partitionBy(*POOL, "id").orderBy(F.desc("_at"))
+    return (newest.select(*POOL, "fetched_at", F.posexplode(name).alias("_at", "_item"))
+            .select(*POOL, "fetched_at", "_at", *[f"_item.{f}" for f in fields])
+            .withColumn("_rn", F.row_number().over(last)).where("_rn = 1 AND id IS NOT NULL")
+            .drop("_rn", "_at"))

@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("positions", "scenarios", "teams", "team_aliases", "players", "match_history",
-          "player_docs", "fixtures", "fixture_pages", "stat_pages", "saved_squads")
+          "player_docs", "fixtures", "fixture_pages", "stat_pages", "saved_squads",
+          "player_snapshots", "dimension_docs", "history_responses")
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:

@@ -182,3 +182,19 @@ def test_a_match_moved_to_another_round_leaves_the_window(spark):
     history = spark.createDataFrame(rows, "element long, fixture long, league_id long, "
                                           "season string, round int, fetched_at string, total_points int")
     assert [(r.fixture, r.round) for r in recent_history(history, 7).collect()] == [(11, 37)]
+
+
+def test_rounds_without_matches_after_a_move_have_no_form(spark):
+    from pitchside.operators.features import season_form_table
+    rows = [(1, 10, 1, "s", 38, 1, 5), (1, 10, 1, "s", 20, 2, 5), (1, 11, 1, "s", 22, 1, 2),
+            (2, 12, 1, "s", 25, 1, 4)]  # made up: match 10 moved from round 38 to 20
+    history = spark.createDataFrame(rows, "element long, fixture long, league_id long, season string, "
+                                          "round int, fetched_at int, total_points int")
+    got = {(r.element, r["round"]): (r.matches, r.form) for r in season_form_table(history, 4).collect()}
+    assert got == {(1, 20): (1, 5.0), (1, 22): (2, 3.5), (1, 25): (1, 2.0), (2, 25): (1, 4.0)}
+
+
+def test_last_rounds_come_from_one_deduplication(spark, sf001):
+    from pitchside.operators.history import recent_history
+    plan = recent_history(Tables(spark, sf001).match_history)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
