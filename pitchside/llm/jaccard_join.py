@@ -1,12 +1,14 @@
 """Near copies: groups of documents linked by the Jaccard similarity of shingles.
 
 Documents with equal shingle sets form a class and one of them stands for it.
-For the others, prefixes are extended to the whole set: the hash of a token
-(a shingle) puts it into one of m token classes, and the combination of all
-tokens of a class is an index key; a class with one token has that token alone.
-If linked sets of such sizes differ in d tokens at most, they agree on m - d
-classes.  Documents that share fewer keys than that with others, such as those
-that only quote the same passage, drop out before anything is compared.
+The others are indexed by a prefix of their tokens (shingles).  Tokens are in one
+order for all documents, rare ones first, so most prefixes hold rare tokens only,
+and each of them is a key.  Where a prefix reaches frequent tokens, as in large
+groups of copies and in texts made of common passages, it is extended, and pairs
+of neighbouring frequent tokens are the keys.  Linked documents share a key.
+Prefixes of rare tokens are extended as well, so that linked documents share many
+of them; those that share fewer keys with others drop out before anything is compared,
+first in general and then among documents of similar size.
 
 All members of a key are compared with its smallest document, the lead, first.
 Most near copies are linked then.  For the rest, only the tokens in which a
@@ -20,7 +22,7 @@ link is lost.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,9 @@ from pitchside.session import run_dir, ship_package
 
 #: Tables of more rows than this are joined, not broadcast.
 BROADCAST_ROWS = 500_000
+BUCKETS = 1 << 16
+#: At a lower percentage two sets may share frequent tokens without two neighbours.
+LEAST_FOR_PAIRS = 80
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -56,47 +61,70 @@ def shingles(text: str, size: int) -> np.ndarray:
     return np.unique(own)
 
 
-class TokenClasses:
-    """Index keys of sets, so that any two sets with intersection / union of at
-    least ``percent`` / 100 have enough keys in common, unless they are equal."""
+def bucket_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """In how many texts the tokens of each of ``BUCKETS`` hash buckets occur, in all.
 
-    def __init__(self, percent: int):
+    The table is of fixed size.  Most buckets hold rare tokens only and have
+    similar counts; a frequent token lifts its bucket above them.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            tokens = np.concatenate([shingles(t, shingle_words) for t in batch["text"]])
+            total += np.bincount((tokens % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": used, "n": total[used]})
+
+    found = (texts.select("text").mapInPandas(count, "bucket long, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[found["bucket"]] = found["n"]
+    return counts
+
+
+class TokenPrefixes:
+    """Index keys of sets, so that any two different sets with intersection / union of
+    at least ``percent`` / 100 have enough keys in common.
+
+    ``counts`` comes from ``bucket_counts``.  A bucket far above the mean is frequent.
+    """
+
+    def __init__(self, percent: int, counts: np.ndarray):
         self.percent = percent
-        self.starts = [1]  # sizes from starts[i] on are of level i
+        mean = counts.mean()
+        self.frequent = np.where(counts > mean + 8 * (mean ** 0.5 + 1), counts, 0)
+
+    def prefix(self, n: int) -> tuple[int, int]:
+        """(length, k): linked sets with such prefixes share the smaller k of the two."""
+        least = n + self.percent * -n // 100 + 1  # one shared token
+        return least + least // 2, least // 2 + 1
 
     def level(self, n: int) -> int:
-        """A linked set is at most one level away."""
-        while self.starts[-1] <= n:
-            self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-        return bisect_right(self.starts, n) - 1
-
-    def most_different(self, level: int) -> int:
-        """In how many tokens linked sets of this level and the next can differ."""
-        while len(self.starts) < level + 3:
-            self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-        return (100 - self.percent) * 2 * (self.starts[level + 2] - 1) // (100 + self.percent)
-
-    def keys(self, tokens: np.ndarray, level: int) -> tuple[np.ndarray, int]:
-        """The keys of a set's token classes at a level, and how many of them a
-        linked set must have as well.
-
-        Empty classes agree too.  They are no keys, and count off the number,
-        unless a set has so many that nothing would be left; that is rare.  Such
-        a set needs one key in common only, as a linked set may have no keys for
-        its own empty classes.
+        """A size class: linked sets are in the same one or in neighbouring ones."""
+        return int(math.log(max(n, 1)) / (math.log(100 / self.percent) + 1e-6))
+
+    def keys(self, tokens: np.ndarray) -> tuple[np.ndarray, int]:
+        """A set's keys, and how many of them a linked set must have as well.
+
+        They are the tokens of the prefix, if all are rare.  If not, they are all rare
+        tokens and pairs of neighbours among the frequent ones.  Linked sets differ in
+        at most d tokens.  If they share no rare token, their rare tokens are among
+        those d.  Of the first d + 2 frequent tokens that they share, two have no
+        differing token between them, and both sets list them among their first 2 d + 2
+        frequent ones.
         """
-        differ = self.most_different(level) if level >= 0 else 0
+        n = len(tokens)
+        differ = (100 - self.percent) * n // self.percent
         if not differ:
             return np.zeros(0, np.uint64), 1  # linked sets are equal
-        parts = differ + 3 + differ // 4
-        part = (mix(tokens + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
-        empty = np.bincount(part, minlength=parts) == 0
-        total = np.zeros(parts, np.uint64)
-        np.add.at(total, part, mix(tokens))
-        keys = mix(mix(total) + np.uint64(level << 32) + np.arange(parts, dtype=np.uint64))
-        if empty.sum() < parts - differ:
-            return keys[~empty], int(parts - differ - empty.sum())
-        return keys, 1
+        weight = self.frequent[(tokens % np.uint64(BUCKETS)).astype(np.int64)]
+        ordered = tokens[np.lexsort((mix(tokens), weight))]
+        length, rare = self.prefix(n)[0], int((weight == 0).sum())
+        if rare >= length or self.percent < LEAST_FOR_PAIRS:
+            smallest = -(self.percent * -n // 100)  # of the sets that it can be linked with
+            return ordered[:length], self.prefix(smallest)[1]
+        common = ordered[rare:rare + max(2 * (differ - rare) + 2, 0)]
+        return np.concatenate([ordered[:rare], mix(common[:-1] + mix(common[1:]))]), 1
 
 
 def small_side(table: DataFrame) -> DataFrame:
@@ -223,47 +251,43 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counts = bucket_counts(texts, shingle_words)
+
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes = TokenClasses(percent)
+        prefixes = TokenPrefixes(percent, counts)
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                tokens = shingles(text, shingle_words)
-                level = classes.level(len(tokens)) if len(tokens) else -1
-                own, need = classes.keys(tokens, level)
-                below, below_need = classes.keys(tokens, level - 1)
-                rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()),
-                             own.view(np.int64), need, below.view(np.int64), below_need))
-            out = pd.DataFrame(rows, columns=["n", "class", "own", "need", "below", "below_need"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
-            yield out
+            sets = [shingles(text, shingle_words) for text in batch["text"]]
+            keys = [prefixes.keys(x) for x in sets]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].astype("Int64").array, "n": [len(x) for x in sets],
+                "class": [xxhash.xxh3_128_digest(x.tobytes()) for x in sets],
+                "keys": [x.view(np.int64) for x, _ in keys], "need": [x for _, x in keys],
+                "level": [prefixes.level(len(x)) for x in sets]})
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
                 shingles(t, shingle_words).tobytes() for t in batch["text"]]})
 
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = written(texts.mapInPandas(
-        index, "doc_id long, n int, class binary, own array<long>, need int, "
-               "below array<long>, below_need int"), "documents")
-    classes = written(docs.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("lead")),
-                      "classes")
-    leads = classes.where("lead IS NOT NULL").select(F.col("lead").alias("doc_id"))
-
-    # Keys are most of the data, so their rows are narrow: ``need`` also tells the
-    # level (odd: the one below).  Copies drop out once few keys are left.
-    def sided(keys: str, need: str, side: int) -> Column:
-        return F.struct((F.col(need) * 2 + side).alias("need"), F.col(keys).alias("keys"))
-
-    keyed = (docs.where("n > 0 AND doc_id IS NOT NULL")
-             .select("doc_id", F.inline(F.array(sided("own", "need", 0), sided("below", "below_need", 1))))
-             .select("doc_id", "need", F.explode("keys").alias("key")))
-    shared = written(keyed.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
-    often = (keyed.join(shared, "key")
-             .groupBy("doc_id", "need").agg(F.collect_list("key").alias("keys"))
-             .where(F.size("keys") >= F.shiftright("need", 1)).join(leads, "doc_id", "left_semi"))
-    close = written(often.select("doc_id", F.explode("keys").alias("key")), "close")
+    docs = written(texts.mapInPandas(index, "doc_id long, n int, class binary, keys array<long>, "
+                                          "need int, level int"), "documents")
+    classes = written(docs.where("n > 0").groupBy("class").agg(
+        F.min("doc_id").alias("lead"), F.any_value("keys").alias("keys"),
+        F.any_value("need").alias("need"), F.any_value("level").alias("level")), "classes")
+
+    def enough_shared(keyed: DataFrame, name: str) -> DataFrame:
+        """The keys that others have too, of documents with enough of them at a level."""
+        shared = written(keyed.groupBy("key").count().where("count > 1").select("key"), f"{name}-keys")
+        return written(keyed.join(shared, "key").groupBy("doc_id", "need", "level")
+                       .agg(F.collect_list("key").alias("keys")).where(F.size("keys") >= F.col("need"))
+                       .select("doc_id", "need", "level", F.explode("keys").alias("key")), name)
+
+    keyed = classes.where("lead IS NOT NULL").select(
+        F.col("lead").alias("doc_id"), "need", "level", F.explode("keys").alias("key"))
+    sized = enough_shared(keyed, "shared").select(
+        "doc_id", "need", "key", F.explode(F.array("level", F.col("level") - 1)).alias("level"))
+    close = enough_shared(sized.withColumn("key", F.xxhash64("key", "level")), "close")
     leading = close.groupBy("key").agg(F.min("doc_id").alias("lead"), F.count("*").alias("size"))
     members = written(close.join(leading.where("size > 1"), "key").select("lead", "doc_id")
                       .distinct(), "members")
@@ -298,7 +322,7 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     links = links.union(linked(candidates(changes, changes, percent)
                                .where("l.component < r.component"), "third"))
     final = connected_components(links)
-    whole = (classes.join(final.withColumnRenamed("id", "lead"), "lead", "left")
+    whole = (classes.select("class", "lead").join(final.withColumnRenamed("id", "lead"), "lead", "left")
              .select("class", F.coalesce("component", "lead").alias("component_id")))
     return docs.join(whole, "class", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),

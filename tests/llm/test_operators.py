@@ -194,13 +194,29 @@ def test_near_copies_equal_brute_force(spark, size, percent):
     assert got == components(rows, size, percent)
 
 
-def test_short_near_copies_share_enough_keys():
-    rng, classes = np.random.default_rng(9), jaccard_join.TokenClasses(80)
-    for _ in range(5000):
-        longer = np.unique(rng.integers(0, 2 ** 63, 5, dtype=np.uint64))
-        level = min(classes.level(4), classes.level(5))
-        (a, need_a), (b, need_b) = (classes.keys(x, level) for x in (longer, longer[1:]))
-        assert len(np.intersect1d(a, b)) >= max(need_a, need_b)
+@pytest.mark.parametrize("percent", [60, 80, 90])
+@pytest.mark.parametrize("frequent", [0, 0.3, 0.9, 1])
+def test_near_copies_share_enough_keys(percent, frequent):
+    rng = np.random.default_rng(9)
+    counts = np.where(rng.random(jaccard_join.BUCKETS) < frequent, 10 ** 6, 1)
+    counts[0] = 1  # the mean stays below the frequent buckets
+    prefixes = jaccard_join.TokenPrefixes(percent, counts)
+    if frequent == 1:
+        prefixes.frequent = counts  # every token is frequent
+    linked = 0
+    for _ in range(3000):
+        n = int(rng.integers(1, 90))
+        a = rng.integers(0, 2 ** 63, n, dtype=np.uint64)
+        cut = int(rng.integers(0, n // 3 + 1))
+        b = np.concatenate([a[cut:], rng.integers(0, 2 ** 63, int(rng.integers(0, n // 4 + 1)), dtype=np.uint64)])
+        common, union = len(np.intersect1d(a, b)), len(np.union1d(a, b))
+        if common == union or 100 * common < percent * union:
+            continue
+        linked += 1
+        (x, need_x), (y, need_y) = prefixes.keys(a), prefixes.keys(b)
+        assert len(np.intersect1d(x, y)) >= max(need_x, need_y)
+        assert abs(prefixes.level(len(a)) - prefixes.level(len(b))) <= 1
+    assert linked > 100
 
 
 def test_near_copies_of_odd_rows(odd_documents, no_documents):
