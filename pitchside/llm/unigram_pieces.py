@@ -49,8 +49,8 @@ class PieceEncoder:
     """Encodes texts as little-endian unsigned 32-bit piece ids.
 
     Unigram models give log probabilities as scores.  A merge-based model only
-    ranks its pieces (0, -1, -2 ...); there, a piece of rank r scores
-    -log(r + 10), the log probability of a Zipf law up to a constant.  Among
+    ranks its pieces by whole numbers; there, the piece in place r (from 0, best
+    first) scores -log(r + 10), the log probability of a Zipf law up to a constant.  Among
     equal segmentations the one with the longest last piece wins.  A
     character without a piece becomes the pieces of its UTF-8 bytes, at a
     score below any piece's.
@@ -61,8 +61,9 @@ class PieceEncoder:
         ids = [i for i in range(len(model)) if not (
             model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         scores = {model.id_to_piece(i): model.get_score(i) for i in ids}
-        if sorted(scores.values(), reverse=True) == [-float(k) for k in range(len(ids))]:
-            scores = {piece: -math.log(10 - s) for piece, s in scores.items()}
+        if all(s.is_integer() for s in scores.values()):
+            best_first = sorted(scores, key=scores.__getitem__, reverse=True)
+            scores = {piece: -math.log(10 + r) for r, piece in enumerate(best_first)}
         self.pieces = {model.id_to_piece(i): (scores[model.id_to_piece(i)], i) for i in ids}
         self.names = {i: piece.replace(SPACE, " ").encode() for piece, (_, i) in self.pieces.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
