@@ -61,6 +61,12 @@ def site_rule(host: Column, path: Column, rules=SITE_RULES) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("string")
 
 
+def named_token(name: str, value: Column) -> Column:
+    """``name=value``; the end of a very long value is replaced by its hash."""
+    short = F.concat(F.substring(value, 1, 200), F.lit("#"), F.hex(F.xxhash64(value)))
+    return F.concat(F.lit(f"{name}="), F.when(F.length(value) > 200, short).otherwise(value))
+
+
 def url_tokens(url: Column) -> Column:
     """The distinct tokens of a URL, 12 at most, whatever its length.
 
@@ -73,7 +79,7 @@ def url_tokens(url: Column) -> Column:
     query = F.regexp_extract(url, r"\?([^=&#]+)", 1)
 
     def token(name: str, value: Column) -> Column:
-        return F.when(F.length(value) > 0, F.concat(F.lit(name + "="), F.substring(value, 1, 200)))
+        return F.when(F.length(value) > 0, named_token(name, value))
 
     return F.array_distinct(F.array_compact(F.array(
         token("scheme", F.regexp_extract(url, r"(?s)^(.*?)://", 1)),
@@ -96,7 +102,7 @@ def url_words(url: Column) -> Column:
     """The distinct words of host and path as tokens."""
     text = F.translate(F.concat_ws("/", url_host(url), url_path(url)), UPPER, LOWER)
     return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0))),
-                       lambda word: F.concat(F.lit("word="), F.substring(word, 1, 200)))
+                       lambda word: named_token("word", word))
 
 
 def all_tokens(url: Column) -> Column:

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -52,6 +53,18 @@ def test_few_blocked_urls_among_many(spark):
                    ("zorp.com", "block"), ("zorp.com", "block")]
 
 
+def test_long_hosts_are_told_apart(spark, no_documents):
+    start = "a" * 210  # made-up hosts that differ only after 210 characters
+    spam = [(f"http://{start}1.net/{i}", 1) for i in range(20)]
+    fine = [(f"http://{start}2.net/{i}", 0) for i in range(40)]
+    labelled = spark.createDataFrame(spam + fine, "url string, blocked int")
+    pages = spark.createDataFrame([(1, f"http://{start}1.net/x"), (2, f"http://{start}2.net/x")],
+                                  "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, labelled, rules=()).collect()}
+    assert got == {1: "block", 2: "allow"}
+    assert url_rules.judge_urls(pages.limit(0), labelled).count() == 0
+
+
 def test_quality(spark, odd_documents, no_documents):
     rng = random.Random(5)
     good = [" ".join(rng.choice("the red fox ran over a small hill".split()) for _ in range(60))
@@ -146,6 +159,10 @@ def test_pieces(odd_documents, no_documents):
         ids = np.frombuffer(next(encoder.encode([text])), "<u4").tolist()
         assert ids == list(encoder.stream(unigram_pieces.SPACE + text)) and encoder.decode(ids) == text
     assert max(map(len, encoder.known)) <= 64
+    own = SentencePieceProcessor(model_file=path)
+    for text in ("The river runs over the stones.", "There is a small house near the water.",
+                 "We read the whole book in one day, and then we talked about it."):
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == own.encode(text)
     got = unigram_pieces.encode_pieces(odd_documents, path).toPandas()
     assert len(got) == 10 and got.round_trip.all()
     assert unigram_pieces.encode_pieces(no_documents, path).count() == 0
