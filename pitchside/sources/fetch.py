@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 FETCH_SCHEMA = ("key long, url string, status int, body string, error string, "
                 "fetched_at timestamp")
 
-Transport = Callable[[str, float], tuple[int, str]]
+Transport = Callable[..., tuple[int, str]]
 
 
 def http_transport(url: str, timeout: float) -> tuple[int, str]:
@@ -42,10 +42,10 @@ def http_transport(url: str, timeout: float) -> tuple[int, str]:
         return resp.status, resp.read().decode("utf-8")
 
 
-def _fetch_one(transport: Transport, url: str, timeout: float) -> tuple[int | None, str | None,
-                                                                        str | None]:
+def _fetch_one(transport: Transport, url: str, timeout: float,
+               given: tuple) -> tuple[int | None, str | None, str | None]:
     try:
-        status, body = transport(url, timeout)
+        status, body = transport(url, timeout, *given)
         return status, body, None
     except urllib.error.HTTPError as e:
         return e.code, None, f"HTTPError: {e}"
@@ -56,16 +56,18 @@ def _fetch_one(transport: Transport, url: str, timeout: float) -> tuple[int | No
 def fetch_by_key(keys: DataFrame, key_col: str, url_template: str,
                  transport: Transport = http_transport, concurrency: int = 5,
                  timeout: float = 10.0, partitions: int | None = None,
-                 on_error: str = "record") -> DataFrame:
+                 on_error: str = "record", given: Sequence[str] = ()) -> DataFrame:
     """One row per distinct key: (key, url, status, body, error, fetched_at).
 
     ``url_template`` is formatted with ``key=<value>``.  ``on_error`` is
     'record' (failed keys keep a row with the error), 'skip' (failed keys
-    give no row) or 'fail' (the first failure fails the job).
+    give no row) or 'fail' (the first failure fails the job).  ``transport``
+    gets the URL, the timeout and the values of the ``given`` columns, such as a
+    token for each key.
     """
     if on_error not in ("record", "skip", "fail"):
         raise ValueError(f"on_error must be record, skip or fail, not {on_error!r}")
-    distinct = keys.select(F.col(key_col).cast("long").alias("key")).distinct()
+    distinct = keys.select(F.col(key_col).cast("long").alias("key"), *given).dropDuplicates(["key"])
     if partitions:
         distinct = distinct.repartition(partitions, "key")
 
@@ -73,7 +75,8 @@ def fetch_by_key(keys: DataFrame, key_col: str, url_template: str,
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for batch in batches:
                 urls = [url_template.format(key=int(k)) for k in batch["key"]]
-                results = list(pool.map(lambda u: _fetch_one(transport, u, timeout), urls))
+                more = zip(*(batch[c] for c in given)) if given else [()] * len(urls)
+                results = list(pool.map(lambda u, g: _fetch_one(transport, u, timeout, g), urls, more))
                 if on_error == "fail":
                     failed = [(u, r[2]) for u, r in zip(urls, results) if r[2] is not None]
                     if failed:

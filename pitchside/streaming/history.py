@@ -1,16 +1,11 @@
 """Structured Streaming jobs over arriving history rows and player documents.
 
 History corrections *replace* earlier values, which a streaming aggregation
-cannot retract, so each micro-batch is merged into a versioned current
-table (``sources.current_table``) inside ``foreachBatch``.  Version n is
-written by batch n-1 from version n-1 and the batch's rows, so a replayed
-batch (after a restart or a lost executor) rewrites the same version:
-no row is lost or applied twice.  Progress is kept in the stream's
+cannot retract.  So every micro-batch is typed and written as a plain partition
+named by its batch id (``sources.batches``), and readers take the newest row of
+each key.  A batch that is replayed after a restart or a lost executor changes
+nothing: no row is lost or counted twice.  Progress is kept in the stream's
 checkpoint folder.
-
-Derived tables (form, round totals) are recomputed per batch only for the
-pools the batch touched, from the current table; every table is stored per
-pool, so a batch rewrites only the pools it touched.
 """
 
 from __future__ import annotations
@@ -22,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside.operators import features, history
-from pitchside.sources import current_table, documents
+from pitchside.session import save_table
+from pitchside.sources import documents
+from pitchside.sources.batches import read_batches, write_batch
 
 POOL = ["league_id", "season"]
 
@@ -46,103 +43,64 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None],
         query.awaitTermination()
 
 
-def _replace(base: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """A merge for derived tables: the touched pools' rows are recomputed
-    whole, so the fresh rows replace them."""
-    return fresh
+# ---------------------------------------------------------------------------
+# Match history.
 
+def merge_history_stream(spark: SparkSession, source: str, schema: StructType, root: str,
+                         files_per_batch: int = 1, available_now: bool = True) -> str:
+    """Take in history files arriving in ``source``; returns the path that
+    ``current_rows``, ``form_table`` and ``round_totals`` read."""
+    path = f"{root}/history"
+    run_batches(read_stream(spark, source, schema, files_per_batch),
+                lambda batch, batch_id: write_batch(history.current_history(batch), path, batch_id),
+                f"{root}/_checkpoint", available_now)
+    return path
+
+
+def current_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Current history: of each player's match, the row fetched last."""
+    return history.merge_current(None, read_batches(spark, path))
 
-def history_merge_handler(spark: SparkSession, current: str,
-                          form: str | None = None, round_points: str | None = None,
-                          form_rounds: int = 7) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler: merge the batch into ``current`` and
-    refresh the derived ``form`` and ``round_points`` tables for the pools
-    the batch touched.  All three tables are written as version
-    ``batch_id + 1`` and committed together at the end, so a replayed batch
-    rewrites the same versions."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        arrivals = history.current_history(batch)
-        pools = current_table.touched_pools(batch)
-        current_table.merge_into(spark, arrivals, current, version, auto_commit=False,
-                                 pools=pools)
-        written = [current]
-        if pools and (form or round_points):
-            cur = current_table.read_version(spark, current, version, pools, allow=version)
-            if form:
-                fresh = features.points_per_game_current(cur, form_rounds)
-                current_table.merge_into(spark, fresh, form, version, _replace,
-                                         auto_commit=False, pools=pools)
-                written.append(form)
-            if round_points:
-                current_table.merge_into(spark, round_totals(cur), round_points, version,
-                                         _replace, auto_commit=False, pools=pools)
-                written.append(round_points)
-        for path in written:
-            current_table.commit(spark, path, version)
-    return handle
 
+def form_table(spark: SparkSession, path: str, rounds: int = 7) -> DataFrame:
+    """Each player's mean points over the pool's last rounds, as of now."""
+    current = save_table(current_rows(spark, path).select(*features.POINTS), "stream-points")
+    return features.points_per_game_current(current, rounds)
 
-def round_totals(current: DataFrame) -> DataFrame:
+
+def round_totals(spark: SparkSession, path: str) -> DataFrame:
     """Per (pool, round) of current history: rows, points, distinct players."""
-    return (current.groupBy(*POOL, "round")
+    return (current_rows(spark, path).groupBy(*POOL, "round")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
                  F.sum("total_points").cast("bigint").alias("points"),
                  F.count_distinct("element").cast("bigint").alias("players")))
 
 
-def merge_history_stream(spark: SparkSession, source: str, schema: StructType, root: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> dict[str, str]:
-    """Keep ``root``/current, ``root``/form and ``root``/round_points up to
-    date from history files arriving in ``source``.  Returns the table
-    paths; read the latest version with ``current_table.read_version``."""
-    paths = {"current": f"{root}/current", "form": f"{root}/form",
-             "round_points": f"{root}/round_points"}
-    handler = history_merge_handler(spark, paths["current"], paths["form"],
-                                    paths["round_points"])
-    run_batches(read_stream(spark, source, schema, files_per_batch), handler,
-                f"{root}/_checkpoint", available_now)
-    return paths
-
-
 # ---------------------------------------------------------------------------
 # Player documents.
 
-DOC_KEY = ["element", "league_id", "season"]
-
-
-def _newest_document(base: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    rows = fresh if base is None else base.unionByName(fresh)
-    return history.latest_per_key(rows, DOC_KEY,
-                                  [F.col("fetched_at").desc(), F.col("doc_id").desc()])
-
-
-def docs_handler(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler: quarantine the batch's bad documents and
-    merge its good ones into the newest-document table."""
+def docs_handler(root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler: keep the batch's parsed documents, bad ones
+    with their reason."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("history", F.from_json("body", documents.DOCUMENT)["history"])
-        parsed = parsed.withColumn("reason", documents.failure_reason(
-            F.col("status"), F.col("body"), F.col("history"))).drop("body")
-        (parsed.where(F.col("reason").isNotNull())
-         .select("doc_id", "element", "league_id", "season", "status", "reason")
-         .write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}"))
-        good = parsed.where(F.col("reason").isNull()).select(
-            "doc_id", *DOC_KEY, "fetched_at", "history")
-        current_table.merge_into(spark, good, f"{root}/documents", batch_id + 1,
-                                 _newest_document)
+        write_batch(documents.parse_documents(batch), f"{root}/documents", batch_id)
     return handle
 
 
 def ingest_docs_stream(spark: SparkSession, source: str, schema: StructType, root: str,
                        files_per_batch: int = 1, available_now: bool = True) -> str:
-    """Keep the newest good document per player from documents arriving in
-    ``source``; returns the documents table path."""
-    run_batches(read_stream(spark, source, schema, files_per_batch), docs_handler(spark, root),
+    """Take in player documents arriving in ``source``; returns the path that
+    ``document_history`` and ``document_quarantine`` read."""
+    run_batches(read_stream(spark, source, schema, files_per_batch), docs_handler(root),
                 f"{root}/_checkpoint", available_now)
     return f"{root}/documents"
 
 
-def document_history(newest_documents: DataFrame) -> DataFrame:
-    """Typed match rows of a newest-document table."""
-    return documents.document_rows(newest_documents)
+def document_history(spark: SparkSession, path: str) -> DataFrame:
+    """Typed match rows of each player's newest good document."""
+    return documents.document_rows(documents.newest_documents(read_batches(spark, path)))
+
+
+def document_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The documents that could not be used, with the reason."""
+    return documents.quarantine(read_batches(spark, path)).distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchside.operators import history as hist_ops
 from pitchside.plans import history, profiles
 from pitchside.session import run_dir
-from pitchside.sources import current_table, fetch
+from pitchside.sources import batches, fetch
 from pitchside.sources.tables import Tables
 from pitchside.streaming import history as streams
 
@@ -38,10 +38,9 @@ def test_merge_is_idempotent_and_order_free(spark, folder):
     parts = [raw.where(micros <= edges[0]),
              raw.where((micros > edges[0]) & (micros <= edges[1])),
              raw.where(micros > edges[1])]
-    for part in reversed(parts):
-        current_table.merge_into(spark, hist_ops.current_history(part), path)
-    current_table.merge_into(spark, typed, path)
-    merged = current_table.read_version(spark, path).toPandas()
+    for k, part in enumerate([*reversed(parts), raw, raw]):
+        batches.write_batch(hist_ops.current_history(part), path, min(k, 3))
+    merged = hist_ops.merge_current(None, batches.read_batches(spark, path)).toPandas()
     assert len(merged) == len(whole)
     pd.testing.assert_frame_equal(_sorted(merged[whole.columns]), _sorted(whole))
 
@@ -70,14 +69,14 @@ def test_history_stream_survives_restart(spark):
     df.where(F.col("fetched_at") < "2025-08-24").coalesce(1).write.parquet(source)
     streams.merge_history_stream(spark, source, df.schema, f"{root}/tables")
     df.where(F.col("fetched_at") >= "2025-08-24").coalesce(1).write.mode("append").parquet(source)
-    paths = streams.merge_history_stream(spark, source, df.schema, f"{root}/tables")
-    cur = current_table.read_version(spark, paths["current"]).toPandas()
+    path = streams.merge_history_stream(spark, source, df.schema, f"{root}/tables")
+    cur = streams.current_rows(spark, path).toPandas()
     got = sorted(zip(cur.element, cur.fixture, cur.total_points))
     assert got == [(1, 10, 2), (1, 11, 9), (2, 10, 1), (2, 11, 0)]
-    form = current_table.read_version(spark, paths["form"]).toPandas().set_index("element")
+    form = streams.form_table(spark, path).toPandas().set_index("element")
     assert form.loc[1, "mean_ppg"] == pytest.approx(5.5)
     assert form.loc[2, "matches"] == 2
-    rounds = current_table.read_version(spark, paths["round_points"]).toPandas()
+    rounds = streams.round_totals(spark, path).toPandas()
     assert sorted(zip(rounds["round"], rounds.points, rounds.players)) == [(1, 3, 2), (2, 9, 2)]
 
 
@@ -93,10 +92,12 @@ def test_streaming_documents_match_batch(spark, data_root):
     streams.ingest_docs_stream(spark, source, docs.schema, f"{root}/tables")
     ordered.where("not _half").drop("_half").write.mode("append").parquet(source)
     path = streams.ingest_docs_stream(spark, source, docs.schema, f"{root}/tables")
-    got = streams.document_history(current_table.read_version(spark, path)).toPandas()
+    got = streams.document_history(spark, path).toPandas()
     want = ingest.ingest_player_docs(spark, folder).toPandas()
     cols = ["element", "fixture", "round", "minutes", "total_points"]
     pd.testing.assert_frame_equal(_sorted(got[cols]), _sorted(want[cols]))
+    bad = docs.where("status != 200 OR body IS NULL").select("doc_id").toPandas()
+    assert set(bad.doc_id) <= set(streams.document_quarantine(spark, path).toPandas().doc_id)
 
 
 def fake_transport(url, timeout):
