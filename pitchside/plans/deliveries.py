@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators import reporting, selection
 from pitchside.operators.history import latest_per_key, recent_history
+from pitchside.operators.relational import rename_and_drop
 from pitchside.plans.form import FORM_METRIC, FORM_ROUNDS, POOL, present_form_squad
 from pitchside.session import run_dir
 from pitchside.sources import dimensions, documents
@@ -83,13 +84,11 @@ def squad_from_documents(spark: SparkSession, folder: str, out: str | None = Non
     form = (recent_history(rows, FORM_ROUNDS, ["element", *POOL, "round", "total_points"])
             .groupBy("element", *POOL).agg(F.avg("total_points").alias(FORM_METRIC)))
     clubs = latest_per_key(tables["teams"], [*POOL, "code"], [F.col("id")])  # one club per code
-    candidates = (
-        form.join(players, ["element", *POOL])
-        .join(clubs.select(*POOL, F.col("code").alias("team_code"), F.col("name").alias("team_name")),
-              [*POOL, "team_code"])
-        .join(tables["positions"].select(*POOL, F.col("id").alias("element_type"),
-                                         F.col("singular_name_short").alias("player_position")),
-              [*POOL, "element_type"]))
+    clubs = rename_and_drop(clubs, {"code": "team_code", "name": "team_name"}, ["id", "fetched_at"])
+    positions = rename_and_drop(tables["positions"], {"id": "element_type", "singular_name_short": "player_position"},
+                                ["fetched_at"])
+    candidates = (form.join(players, ["element", *POOL]).join(clubs, [*POOL, "team_code"])
+                  .join(positions, [*POOL, "element_type"]))
     chosen = selection.order_slots(selection.select_optimal(candidates, FORM_METRIC), FORM_METRIC)
     total = F.sum(FORM_METRIC).over(Window.partitionBy(*POOL))  # over one squad
     present_form_squad(chosen.withColumn("squad_total", total), ["squad_total"]).write.parquet(f"{out}/squad")

@@ -27,17 +27,7 @@ Transport = Callable[..., tuple[int, str]]
 
 
 def http_transport(url: str, timeout: float) -> tuple[int, str]:
-    """GET ``url``; returns (status, body).  ``file:`` URLs naming a folder
-    return the concatenated text of the files in it."""
-    if url.startswith("file:"):
-        import os
-        path = url[len("file://"):] if url.startswith("file://") else url[len("file:"):]
-        if os.path.isdir(path):
-            names = sorted(n for n in os.listdir(path) if not n.startswith((".", "_")))
-            if not names:
-                raise FileNotFoundError(path)
-            return 200, "".join(open(os.path.join(path, n), encoding="utf-8").read()
-                                for n in names)
+    """GET ``url``; returns (status, body)."""
     with urllib.request.urlopen(url, timeout=timeout) as resp:
         return resp.status, resp.read().decode("utf-8")
 
