@@ -193,6 +193,16 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         sizes, "a long, b long, n long, differ long, linked boolean, changes array<long>")
 
 
+def open_pairs(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """(a, b): leads and members of the keys whose other members are not all in one
+    component yet.  ``groups`` has key, lead and doc_id."""
+    placed = groups.where("lead != doc_id").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    component = F.coalesce("component", "doc_id")
+    unlinked = (placed.groupBy("key").agg(F.min(component).alias("low"), F.max(component).alias("high"))
+                .where("low < high").select("key"))
+    return groups.join(unlinked, "key").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+
 def open_changes(found: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The changes by which pairs that may still link can be found.
 
@@ -272,25 +282,31 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
 
     docs = written(texts.mapInPandas(index, "doc_id long, n int, class binary, keys array<long>, "
                                           "need int, level int"), "documents")
-    classes = written(docs.where("n > 0").groupBy("class").agg(
-        F.min("doc_id").alias("lead"), F.any_value("keys").alias("keys"),
-        F.any_value("need").alias("need"), F.any_value("level").alias("level")), "classes")
-
-    def enough_shared(keyed: DataFrame, name: str) -> DataFrame:
-        """The keys that others have too, of documents with enough of them at a level."""
-        shared = written(keyed.groupBy("key").count().where("count > 1").select("key"), f"{name}-keys")
-        return written(keyed.join(shared, "key").groupBy("doc_id", "need", "level")
-                       .agg(F.collect_list("key").alias("keys")).where(F.size("keys") >= F.col("need"))
-                       .select("doc_id", "need", "level", F.explode("keys").alias("key")), name)
-
-    keyed = classes.where("lead IS NOT NULL").select(
-        F.col("lead").alias("doc_id"), "need", "level", F.explode("keys").alias("key"))
+    classes = written(docs.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("lead")), "classes")
+    leads = classes.where("lead IS NOT NULL").select(F.col("lead").alias("doc_id"))
+
+    def enough_shared(keyed: DataFrame, name: str, rarest: bool = False) -> DataFrame:
+        """The keys that others have too, of documents with enough of them at a level.
+
+        Linked documents share ``need`` keys at least, so one of these is left if all but
+        the last ``need`` - 1 are kept.  With ``rarest``, the keys of the fewest documents are.
+        """
+        shared = written(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), f"{name}-keys")
+        some = (keyed.join(shared, "key").groupBy("doc_id", "need", "level")
+                .agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("keys"))
+                .where(F.size("keys") >= F.col("need")))
+        if rarest:
+            some = some.withColumn("keys", F.slice("keys", F.lit(1), F.size("keys") - F.col("need") + 1))
+        return written(some.select("doc_id", "need", "level", F.explode("keys.key").alias("key")), name)
+
+    keyed = docs.join(small_side(leads), "doc_id", "left_semi").select(
+        "doc_id", "need", "level", F.explode("keys").alias("key"))
     sized = enough_shared(keyed, "shared").select(
         "doc_id", "need", "key", F.explode(F.array("level", F.col("level") - 1)).alias("level"))
-    close = enough_shared(sized.withColumn("key", F.xxhash64("key", "level")), "close")
+    close = enough_shared(sized.withColumn("key", F.xxhash64("key", "level")), "close", rarest=True)
     leading = close.groupBy("key").agg(F.min("doc_id").alias("lead"), F.count("*").alias("size"))
-    members = written(close.join(leading.where("size > 1"), "key").select("lead", "doc_id")
-                      .distinct(), "members")
+    groups = written(close.join(leading.where("size > 1"), "key").select("key", "lead", "doc_id"), "groups")
+    members = written(groups.select("lead", "doc_id").distinct(), "members")
     wanted = written(members.select("doc_id").distinct(), "member-ids")
     sets = written(texts.join(small_side(wanted), "doc_id").dropDuplicates(["doc_id"])
                    .mapInPandas(tokens, "doc_id long, tokens binary"), "sets")
@@ -305,8 +321,9 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
              .where(far * F.col("differ") - near * F.col("n") <= F.col("best.room"))
              .select(F.col("best.b").alias("a"), "b"))
     links = written(first.where("linked").select("a", "b").union(short), "first-links")
-    changes = written(open_changes(first, connected_components(links, "first-components"), percent),
-                      "changes")
+    parts = connected_components(links, "first-components")
+    changes = written(open_changes(first.join(open_pairs(groups, parts), ["a", "b"], "left_semi"), parts,
+                                   percent), "changes")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         ends = pairs.select(F.least("l.b", "r.b").alias("a"), F.greatest("l.b", "r.b").alias("b"))
@@ -322,7 +339,7 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     links = links.union(linked(candidates(changes, changes, percent)
                                .where("l.component < r.component"), "third"))
     final = connected_components(links)
-    whole = (classes.select("class", "lead").join(final.withColumnRenamed("id", "lead"), "lead", "left")
+    whole = (classes.join(final.withColumnRenamed("id", "lead"), "lead", "left")
              .select("class", F.coalesce("component", "lead").alias("component_id")))
     return docs.join(whole, "class", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
