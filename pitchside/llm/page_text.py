@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -35,10 +36,13 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
         "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}),
         "tbody": ({"tbody", "thead"}, {"table"}), "tfoot": ({"tbody", "thead"}, {"table"})}
 
+#: What follows a tag's name.  A new "<" outside quotes ends the search for ">", and what
+#: has matched is never tried again, so unclosed tags take no longer than others.
+REST = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b{REST}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<attributes>{REST})>"
+    r"|<[!?/][^<>]*+>", re.S | re.I)
 CUES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDES = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
@@ -67,6 +71,7 @@ def parse(source: str) -> Page:
     """The block tree of a page; unclosed and stray tags are tolerated."""
     page = Page()
     open_tags: list[tuple[str, int]] = []  # tag, number of the enclosing block element after it
+    places: dict[str, list[int]] = defaultdict(list)  # where in open_tags each tag is
     pieces: list[str] = []
     links = hidden = linked = 0
 
@@ -90,16 +95,19 @@ def parse(source: str) -> Page:
         if any(tag in BLOCKS for tag, _ in open_tags[upto:]):
             flush()
         for tag, _ in open_tags[upto:]:
+            places[tag].pop()
             links -= tag == "a"
             hidden -= tag in HIDDEN or tag == "hidden"
         del open_tags[upto:]
 
+    def begin(tag: str, own: int) -> None:
+        places[tag].append(len(open_tags))
+        open_tags.append((tag, own))
+
     def end_open(tags: set[str], stops: set[str]) -> None:
-        for i in range(len(open_tags) - 1, -1, -1):
-            if open_tags[i][0] in tags:
-                return close(i)
-            if open_tags[i][0] in stops:
-                return None
+        last, stop = (max((places[t][-1] for t in some if places[t]), default=-1) for some in (tags, stops))
+        if last > stop:
+            close(last)
 
     def add(text: str) -> None:
         nonlocal linked
@@ -132,11 +140,11 @@ def parse(source: str) -> Page:
             cues = " ".join(x for found in CUES.findall(attributes) for x in found)
             page.nodes.append(Node(own, tag, frozenset(w.lower() for w in WORD.findall(cues))))
             own = len(page.nodes) - 1
-        open_tags.append((tag, own))
+        begin(tag, own)
         links += tag == "a"
         hidden += tag in HIDDEN
         if tag not in HIDDEN and attributes and HIDES.search(attributes):
-            open_tags.append(("hidden", own))
+            begin("hidden", own)
             hidden += 1
     add(source[at:])
     flush()

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -81,7 +82,12 @@ def test_quality(spark, odd_documents, no_documents):
         for i in range(len(words) - 7):
             where.setdefault(tuple(words[i:i + 8]), []).append(i)
         covered = {j for at in where.values() if len(at) > 1 for i in at for j in range(i, i + 8)}
-        assert (odd.n_words[doc_id], odd.n_repeat_words[doc_id]) == (len(words), len(covered))
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                len(lines) - len(set(lines)), len(covered))
+        row = odd.loc[doc_id]
+        assert tuple(row[["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]]) == want
+        assert row.base_failed == (want[0] < 20 or 100 * want[4] > 30 * want[0])
     assert quality_ratio.judge_quality(no_documents, labels).count() == 0
 
 
@@ -117,6 +123,13 @@ def test_packing(spark, odd_documents, no_documents, tokenizer_path):
     for _, own in got.sort_values("offset").groupby("sequence_id"):
         assert list(own.offset) == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 100
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 100) + 1
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    for doc_id, text in odd_documents.select("doc_id", "text").where("doc_id >= 0").collect():
+        own = got[got.doc_id == doc_id].sort_values("piece")
+        want = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        assert np.frombuffer(b"".join(own["ids"]), "<u4").tolist() == want
+        assert list(own.start) == [100 * k for k in range(len(own))]
+        assert list(own.length) == [len(want[k:k + 100]) for k in own.start]
     assert pattern_packing.pack_documents(no_documents, tokenizer_path).count() == 0
 
 
@@ -279,6 +292,23 @@ def test_page_text(spark):
     assert [r.n_chars for r in page_text.extract_pages(odd, model).orderBy("page_id").collect()][:2] == [0, 0]
 
 
+@pytest.mark.parametrize("source", [
+    "<a " * 300_000, "<" + "a" * 10 ** 6, '<div class="' * 90_000, "<!" * 500_000, "<script " * 120_000,
+    "<div>" * 100_000 + "x", "<p><table>" + "<div>" * 100_000, "<b>" * 100_000 + "</i>" * 100_000])
+def test_broken_pages_take_seconds(source):
+    # Made-up pages of a megabyte of unclosed tags or 100,000 nested elements.
+    model = page_text.PageModel({}, [(-1.0, -1.0, -1.0)] * 3, (-1.0, -1.0, -1.0))
+    start = time.process_time()
+    page_text.main_text(source, model)
+    assert time.process_time() - start < 20
+
+
+def test_no_pages(spark):
+    model = page_text.PageModel({}, [(-1.0, -1.0, -1.0)] * 3, (-1.0, -1.0, -1.0))
+    none = spark.createDataFrame([], "page_id long, url string, html string, text string")
+    assert page_text.extract_pages(none, model).count() == 0
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(5, 16))
