@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators import reporting
+from pitchside.operators.review import review_squads
+from pitchside.plans.history import all_history
 from pitchside.sources.tables import Tables
 
 
@@ -24,6 +26,13 @@ def squad_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.squad_transfers(Tables(spark, folder).saved_squads)
 
 
+def saved_squad_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The points every saved squad scored until the next one was saved, and the most any
+    valid squad could have scored in that time."""
+    t = Tables(spark, folder)
+    return review_squads(t.saved_squads, all_history(t), t.players, t.teams, t.positions)
+
+
 # -- reference SQL (DuckDB, tables as views by name) --------------------------
 
 SQUAD_COST_SQL = """SELECT snapshot_date, league_id, season, scenario,
