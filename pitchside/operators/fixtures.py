@@ -64,16 +64,20 @@ def dedupe_fixtures(fixtures: DataFrame) -> DataFrame:
     return fixtures.dropDuplicates(["id"])
 
 
-def fixtures_clean(fixtures: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Typed, deduplicated fixtures with canonical club names."""
-    f = dedupe_fixtures(fixtures).select(
+def typed_fixtures(fixtures: DataFrame) -> DataFrame:
+    """Typed, deduplicated fixtures with the feed's club names, trimmed."""
+    return dedupe_fixtures(fixtures).select(
         "id", "league_id", "season",
         F.trim("home_team").alias("home_team"), F.trim("away_team").alias("away_team"),
         F.col("home_goals").try_cast("int").alias("home_goals"),
         F.col("away_goals").try_cast("int").alias("away_goals"),
         parse_decimal("xg_home").alias("xg_home"), parse_decimal("xg_away").alias("xg_away"),
         fixture_timestamp("datetime").alias("kickoff"), "is_result")
-    f = remap_column(f, aliases, "home_team", flag="home_mapped")
+
+
+def fixtures_clean(fixtures: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Typed, deduplicated fixtures with canonical club names."""
+    f = remap_column(typed_fixtures(fixtures), aliases, "home_team", flag="home_mapped")
     f = remap_column(f, aliases, "away_team", flag="away_mapped")
     return f.select("id", "league_id", "season", "home_team", "away_team", "home_goals",
                     "away_goals", "xg_home", "xg_away", "kickoff", "is_result",
@@ -212,3 +216,23 @@ def fixture_multipliers(difficulty: DataFrame) -> DataFrame:
     return difficulty.select(*POOL, "team", "mean_strength",
                              step_multiplier("mean_strength").alias("step"),
                              linear_multiplier("mean_strength").alias("linear"))
+
+
+def clubs_by_name(sides: DataFrame, seen: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(league_id, season, name, club) of the feed names that stand for a known club.
+
+    ``sides`` has id, pool, side ("home" or "away") and the feed's ``name``; ``seen``
+    has pool, fixture, side and ``club``, from matches played.  A name's club is the one
+    seen on its side in most fixtures (ties: the smaller id).  A name never seen so is
+    looked up by its alias, if one club alone has that name.
+    """
+    known = teams.select(*POOL, F.col("id").alias("club"), F.col("name").alias("club_name")).distinct()
+    counted = (sides.join(seen.withColumnRenamed("fixture", "id"), [*POOL, "id", "side"])
+               .join(known.select(*POOL, "club").distinct(), [*POOL, "club"], "left_semi")
+               .groupBy(*POOL, "name", "club").agg(F.count_distinct("id").alias("fixtures"))
+               .groupBy(*POOL, "name").agg(F.max_by("club", F.struct("fixtures", -F.col("club"))).alias("club")))
+    names = sides.select(*POOL, "name").distinct().join(counted, [*POOL, "name"], "left_anti")
+    named = (remap_column(names, aliases, "name", out="club_name").join(known, [*POOL, "club_name"])
+             .groupBy(*POOL, "name").agg(F.min("club").alias("club"), F.count_distinct("club").alias("clubs"))
+             .where("clubs = 1").drop("clubs"))
+    return counted.unionByName(named)
