@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.llm.jaccard_join import small_side
 from pitchside.llm.url_rules import LOWER, UPPER
-from pitchside.session import run_dir, ship_package
+from pitchside.session import run_dir, save_table, ship_package
 
 #: The header that the GNU licences propose for source files.
 GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify
@@ -186,6 +187,7 @@ def scan_licences(files: DataFrame, templates=TEMPLATES, threshold: float = 0.65
                .select("home", F.explode(above).alias("a"))
                .join(directories, F.col("a.directory") == F.col("directory"))
                .groupBy("home").agg(F.max(F.struct("a.depth", "file")).getField("file").alias("file")))
+    nearest = small_side(save_table(nearest, "inherited-licences"))  # a row for each directory
     return (named.join(nearest, F.col("licence").isNull() & (parent(F.col("path")) == F.col("home")),
                        "left")
             .select("doc_id", "path", F.coalesce("licence", "file.licence").alias("licence"),
