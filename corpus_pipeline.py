@@ -16,14 +16,20 @@ from pitchside.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity classifier scores below a half."""
+    """Documents that the toxicity classifier scores below a half.
+
+    NULL and empty texts are scored like any other; repeated rows stay or go together.
+    """
     labels = read_table(spark, folder, "labels")
     model = toxicity.train_toxicity(toxicity.labelled_sample(docs, labels))
     return docs.where(toxicity.toxicity_column(F.col("text"), model) < 0.5)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the base rules and read like trusted text."""
+    """Documents that pass the base rules and read like trusted text.
+
+    NULL, empty and very short texts fail the base rules.
+    """
     labels = read_table(spark, folder, "labels")
     return docs.where(quality_ratio.quality_column(docs, labels)["kept"])
 
@@ -35,19 +41,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     repeated doc_id are grouped by their texts like all others.
     """
     path = run_dir(spark, "numbered-documents")
-    docs.withColumn("row_number_", F.monotonically_increasing_id()).write.parquet(path)
+    number = max(docs.columns, key=len) + "_"  # longer than any column's name
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)  # written, so the numbers never change
-    groups = jaccard_join.group_near_copies(rows.select(F.col("row_number_").alias("doc_id"), "text"))
-    first = (groups.select(F.col("doc_id").alias("row_number_"), "component_id")
-             .join(rows.select("row_number_", "doc_id"), "row_number_")
+    groups = jaccard_join.group_near_copies(rows.select(F.col(number).alias("doc_id"), "text"))
+    first = (groups.select(F.col("doc_id").alias(number), "component_id")
+             .join(rows.select(number, "doc_id"), number)
              .groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number_")).alias("first"))
-             .select("first.row_number_"))
-    return rows.join(first, "row_number_", "left_semi").select(docs.columns)
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number)).alias("first"))
+             .select(F.col("first")[number].alias(number)))
+    return rows.join(first, number, "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document's tokens in sequences of 2048."""
+    """The place of each document's tokens in sequences of 2048; every row is a document of
+    its own, whatever its doc_id."""
     return pattern_packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
 
 
