@@ -14,8 +14,8 @@ from pitchside.operators.features import POINTS, rounds_ahead
 from pitchside.operators.history import pool_max_round, saved_current
 from pitchside.operators.selection import (METRIC_SCALE, POSITION_ORDER, SquadRules,
                                            dominance_prune, fold_clubs, out_of_reach, price_floors,
-                                           prune_candidates, solve_squad, spread_groups,
-                                           trace_squad)
+                                           prune_candidates, relaxed_losses, solve_squad,
+                                           spread_groups, squad_uses, trace_squad)
 from pitchside.operators.stars import attach_player_dims
 from pitchside.session import save_table, ship_package
 
@@ -39,30 +39,34 @@ def fewest_transfers(costs: np.ndarray, values: np.ndarray, pos_idx: np.ndarray,
 
     Among squads within ``tolerance`` of the best total: the fewest transfers beyond
     ``free``, then the highest total, then the fewest transfers.  A transfer is a
-    player not ``held``.  Transfers are one more count of the exact search, allowed
-    for few first and for more only when no squad is near enough.
+    player not ``held``.  Transfers are one more count of the exact search.  It is made
+    for ever more of them, over the players that can be in such a squad, and only where
+    a near enough squad is possible.
     """
     best = solve_squad(costs, values, pos_idx, team_idx, quotas, budget, cap)
     if best is None:
         return None
-    optimum = int(values[best].sum())
-    costs, budget = price_floors(costs, pos_idx, quotas, budget)
-    counted = np.column_stack([np.eye(len(quotas), dtype=np.int64)[pos_idx], ~held])
-    most = free
-    while True:
-        most = min(most, sum(quotas))
-        table, saved = fold_clubs(costs, values, counted, team_idx, [*quotas, most], budget, cap)
+    optimum, size = int(values[best].sum()), sum(quotas)
+    uses, rooms = squad_uses(costs, team_idx, budget, cap)
+    uses = np.column_stack([uses, ~held])
+    for most in range(min(free, size), size + 1):
+        known, bound, losses = relaxed_losses(values, pos_idx, quotas, uses, np.append(rooms, most))
+        core = np.flatnonzero(losses <= bound - max(optimum - tolerance, known))
+        priced = price_floors(costs[core], pos_idx[core], quotas, budget)
+        if priced is None:
+            continue
+        counted = np.column_stack([np.eye(len(quotas), dtype=np.int64)[pos_idx], ~held])[core]
+        table, saved = fold_clubs(priced[0], values[core], counted, team_idx[core], [*quotas, most],
+                                  priced[1], cap)
         full = table[tuple(quotas)]  # by transfers and money
         totals = full.max(axis=1)
-        near = np.flatnonzero((totals >= optimum - tolerance)
-                              & (totals > out_of_reach(table.dtype) // 2))
-        if near.size:
-            transfers = int(np.argmax(totals[:max(free, int(near[0])) + 1]))
+        transfers = int(np.argmax(totals))
+        if totals[transfers] >= optimum - tolerance and totals[transfers] > out_of_reach(table.dtype) // 2:
             state = (*quotas, transfers, int(np.argmax(full[transfers])))
-            return optimum, trace_squad(saved, state, int(totals[transfers]),
-                                        np.column_stack([counted, costs]).tolist(),
-                                        values.tolist(), cap)
-        most = 2 * most + 1
+            found = trace_squad(saved, state, int(totals[transfers]),
+                                np.column_stack([counted, priced[0]]).tolist(), values[core].tolist(), cap)
+            return optimum, core[found].tolist()
+    raise AssertionError("the best squad itself needs no more transfers than it has players")
 
 
 def plan_transfers(candidates: DataFrame, old: DataFrame, metric: str,

@@ -170,3 +170,23 @@ def test_jobs_on_tables(spark, data_root):
     assert (plan.players_in.map(len) == plan.transfers).all()
     replay = jobs.season_replay(spark, folder).toPandas()
     assert len(replay) and (replay.bank >= 0).all() and replay["round"].min() == 8
+
+
+def test_transfer_search_needs_few_players(monkeypatch):
+    # Players made up for the test; the held squad is one of the worst.
+    rng = np.random.default_rng(3)
+    values, pos_idx, clubs = rng.integers(0, 3_000_000, 300), np.arange(300) % 4, rng.integers(0, 20, 300)
+    held = np.zeros(300, bool)
+    for p, q in enumerate((2, 5, 5, 3)):
+        own = np.flatnonzero(pos_idx == p)
+        held[own[np.argsort(values[own])][:q]] = True
+    searched, fold = [], transfers.fold_clubs
+    monkeypatch.setattr(transfers, "fold_clubs", lambda c, *more: searched.append(len(c)) or fold(c, *more))
+    args = 40 + values // 50_000, values, pos_idx, clubs, held, [2, 5, 5, 3, 0], 1000, 3, 1
+    optimum, chosen = transfers.fewest_transfers(*args, 2_000_000)
+    assert values[chosen].sum() >= optimum - 2_000_000
+    assert sum(searched) < 300
+    fewer = (~held[chosen]).sum() - 1
+    _, bound, _ = selection.relaxed_losses(
+        values, pos_idx, args[5], np.column_stack([args[0], ~held]).astype(float), np.array([1000.0, fewer]))
+    assert bound < optimum - 2_000_000  # one transfer less is not enough
