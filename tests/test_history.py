@@ -199,3 +199,10 @@ def test_last_rounds_come_from_one_deduplication(spark, sf001):
     from pitchside.operators.history import recent_history
     plan = recent_history(Tables(spark, sf001).match_history)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_splits_are_not_sorted_before_rows_are_dealt_by_key(spark, capsys):
+    rows = spark.range(10).selectExpr("id AS element", "id AS fixture", "timestamp'2025-08-16' AS fetched_at")
+    hist_ops.dedupe_history(rows).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan[plan.index("Exchange"):]
