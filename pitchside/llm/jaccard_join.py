@@ -28,10 +28,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.session import run_dir, ship_package
+from pitchside.session import run_dir, save_table, ship_package
 
 #: Tables of more rows than this are joined, not broadcast.
 BROADCAST_ROWS = 500_000
@@ -127,9 +127,9 @@ class TokenPrefixes:
         return np.concatenate([ordered[:rare], mix(common[:-1] + mix(common[1:]))]), 1
 
 
-def small_side(table: DataFrame) -> DataFrame:
+def small_side(table: DataFrame, most: int | None = None) -> DataFrame:
     """Mark a written table for broadcast if it has few enough rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= (most or BROADCAST_ROWS) else table
 
 
 def connected_components(links: DataFrame, name: str = "components") -> DataFrame:
@@ -169,15 +169,19 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def compare(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Every pair (a, b) with n (size of b's set), changes (tokens in one set
-    only), differ (their number) and linked."""
+    only), differ (their number) and linked.
+
+    ``pairs`` is a written table.  Texts travel, not sets of tokens, which take several
+    times their room, and only the texts of the pairs do.
+    """
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = shingles(x, shingle_words), shingles(y, shingle_words)
                 changes = np.setxor1d(x, y, assume_unique=True).view(np.int64)
                 n, differ = len(y), len(changes)
                 linked = (100 + percent) * differ <= (100 - percent) * (len(x) + n)
@@ -187,8 +191,9 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.insert(1, "b", batch["b"].array)
             yield out
 
-    one = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"))
+    pairs = small_side(pairs)
+    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x"))
+    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")).join(pairs, "b", "left_semi")
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInPandas(
         sizes, "a long, b long, n long, differ long, linked boolean, changes array<long>")
 
@@ -275,11 +280,6 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
                 "keys": [x.view(np.int64) for x, _ in keys], "need": [x for _, x in keys],
                 "level": [prefixes.level(len(x)) for x in sets]})
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
-                shingles(t, shingle_words).tobytes() for t in batch["text"]]})
-
     docs = written(texts.mapInPandas(index, "doc_id long, n int, class binary, keys array<long>, "
                                           "need int, level int"), "documents")
     classes = written(docs.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("lead")), "classes")
@@ -291,8 +291,9 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
         Linked documents share ``need`` keys at least, so one of these is left if all but
         the last ``need`` - 1 are kept.  With ``rarest``, the keys of the fewest documents are.
         """
-        shared = written(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), f"{name}-keys")
-        some = (keyed.join(shared, "key").groupBy("doc_id", "need", "level")
+        # Counted where they lie, the keys are dealt once.
+        shared = keyed.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1")
+        some = (shared.groupBy("doc_id", "need", "level")
                 .agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("keys"))
                 .where(F.size("keys") >= F.col("need")))
         if rarest:
@@ -308,12 +309,13 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     groups = written(close.join(leading.where("size > 1"), "key").select("key", "lead", "doc_id"), "groups")
     members = written(groups.select("lead", "doc_id").distinct(), "members")
     wanted = written(members.select("doc_id").distinct(), "member-ids")
-    sets = written(texts.join(small_side(wanted), "doc_id").dropDuplicates(["doc_id"])
-                   .mapInPandas(tokens, "doc_id long, tokens binary"), "sets")
+    # Ids alone are small, and a join by shuffle would deal out every text.
+    compared = save_table(texts.join(small_side(wanted, 4 * BROADCAST_ROWS), "doc_id")
+                          .dropDuplicates(["doc_id"]), "compared-texts")
 
     near, far = 100 - percent, 100 + percent
     first = written(compare(members.where("doc_id != lead").select(
-        F.col("lead").alias("a"), F.col("doc_id").alias("b")), sets, percent), "first")
+        F.col("lead").alias("a"), F.col("doc_id").alias("b")), compared, shingle_words, percent), "first")
     # The way over the lead is short enough for a link: the best partner shows it.
     partner = first.groupBy("a").agg(
         F.max(F.struct((near * F.col("n") - far * F.col("differ")).alias("room"), "b")).alias("best"))
@@ -327,7 +329,8 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         ends = pairs.select(F.least("l.b", "r.b").alias("a"), F.greatest("l.b", "r.b").alias("b"))
-        return written(compare(ends.distinct(), sets, percent), name).where("linked").select("a", "b")
+        ends = written(ends.distinct(), f"{name}-pairs")
+        return written(compare(ends, compared, shingle_words, percent), name).where("linked").select("a", "b")
 
     # The document nearest to the lead stands for all that share a change with it.
     nearest = changes.groupBy("a", "change").agg(

@@ -1,5 +1,6 @@
 """Corpus operators on small rows: brute force, round trips and odd input."""
 
+import glob
 import os
 import random
 import re
@@ -16,6 +17,7 @@ import corpus_pipeline
 from pitchside.llm import (cover_tree, jaccard_join, license_scan, page_layouts, page_text,
                            pattern_packing, quality_ratio, token_planes, toxicity, unigram_pieces,
                            url_rules)
+from pitchside.session import shared_dir
 
 
 @pytest.fixture(scope="module")
@@ -249,6 +251,20 @@ def test_near_copies_share_enough_keys(percent, frequent):
     assert linked > 100
 
 
+def test_near_copies_write_less_than_twice_the_texts(spark):
+    rng = random.Random(8)
+    words = [f"{rng.choice('bdfgklmnprst')}{i}o" for i in range(3000)]  # made-up texts, each with a near copy
+    texts = [[rng.choice(words) for _ in range(4000)] for _ in range(25)]
+    rows = [(2 * i + k, " ".join([*text, *["end"] * k])) for i, text in enumerate(texts) for k in (0, 1)]
+    runs = os.path.join(shared_dir(spark), "runs")
+    before = set(glob.glob(f"{runs}/*"))
+    got = jaccard_join.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in got)
+    written = [f for run in set(glob.glob(f"{runs}/*")) - before
+               for f in glob.glob(f"{run}/**/*.parquet", recursive=True) if os.path.isfile(f)]
+    assert 0 < sum(map(os.path.getsize, written)) < 2 * sum(len(text) for _, text in rows)
+
+
 def test_near_copies_of_odd_rows(odd_documents, no_documents):
     got = [tuple(r) for r in jaccard_join.group_near_copies(odd_documents).collect()]
     assert len(got) == 10 and {c for i, _, c in got if i in (5, 6)} == {5}
