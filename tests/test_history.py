@@ -2,6 +2,7 @@
 accuracy of the approximate jobs."""
 
 import os
+import re
 import warnings
 
 import numpy as np
@@ -206,3 +207,14 @@ def test_splits_are_not_sorted_before_rows_are_dealt_by_key(spark, capsys):
     hist_ops.dedupe_history(rows).explain()
     plan = capsys.readouterr().out
     assert "Sort" not in plan[plan.index("Exchange"):]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark):
+    df = spark.range(10).withColumn("fixture", F.lit(1))
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert hist_ops.deal_by_key(df, ["id"], hist_ops.TASK_ROWS).rdd.getNumPartitions() <= few
+    assert hist_ops.deal_by_key(df, ["id"], 10 * few * hist_ops.TASK_ROWS).rdd.getNumPartitions() > 10 * few
