@@ -218,3 +218,8 @@ def test_large_tables_are_dealt_over_more_tasks(spark):
     few = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert hist_ops.deal_by_key(df, ["id"], hist_ops.TASK_ROWS).rdd.getNumPartitions() <= few
     assert hist_ops.deal_by_key(df, ["id"], 10 * few * hist_ops.TASK_ROWS).rdd.getNumPartitions() > 10 * few
+
+
+def test_both_deliveries_are_dealt_and_sorted_once(spark, sf001):
+    plan = _plan(history.unified_history(spark, sf001))
+    assert len(re.findall(r"Exchange hashpartitioning\(element#\d+L, fixture#", plan)) == 1
