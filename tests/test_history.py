@@ -223,3 +223,11 @@ def test_large_tables_are_dealt_over_more_tasks(spark):
 def test_both_deliveries_are_dealt_and_sorted_once(spark, sf001):
     plan = _plan(history.unified_history(spark, sf001))
     assert len(re.findall(r"Exchange hashpartitioning\(element#\d+L, fixture#", plan)) == 1
+
+
+def test_arrivals_are_written_without_a_shuffle(spark, sf001):
+    raw = Tables(spark, sf001).match_history
+    target = f"{run_dir(spark, 'arrivals')}/current"
+    merged = history.history_upsert(spark, sf001, target)
+    assert batches.read_batches(spark, target).count() == raw.count()
+    assert merged.count() == raw.select("element", "fixture").distinct().count()
