@@ -52,7 +52,7 @@ def merge_history_stream(spark: SparkSession, source: str, schema: StructType, r
     ``current_rows``, ``form_table`` and ``round_totals`` read."""
     path = f"{root}/history"
     run_batches(read_stream(spark, source, schema, files_per_batch),
-                lambda batch, batch_id: write_batch(history.current_history(batch), path, batch_id),
+                lambda batch, batch_id: write_batch(history.typed_rows(batch), path, batch_id),
                 f"{root}/_checkpoint", available_now)
     return path
 
