@@ -231,3 +231,9 @@ def test_arrivals_are_written_without_a_shuffle(spark, sf001):
     merged = history.history_upsert(spark, sf001, target)
     assert batches.read_batches(spark, target).count() == raw.count()
     assert merged.count() == raw.select("element", "fixture").distinct().count()
+
+
+def test_quality_report_deals_rows_before_it_groups_them(spark, sf001):
+    plan = _plan(history.history_quality_report(spark, sf001))
+    # Nothing is grouped below the shuffle that deals the rows, where a task holds a whole split.
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
