@@ -6,7 +6,8 @@ win runs through one boundary, the ids before it are final and are given out.
 So a text of any length takes little memory.  Where no piece can cross a
 boundary (a space after a letter, or two characters that no piece holds side by
 side), all paths must meet, so the parts between such boundaries are searched
-alone, and short ones are remembered.
+alone, and short ones are remembered.  Those of many texts are searched in sorted
+order, and each search goes on from the beginning it shares with the one before.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -68,7 +70,8 @@ class PieceEncoder:
         self.names = {i: piece.replace(SPACE, " ").encode() for piece, (_, i) in self.pieces.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.names |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        self.longest = max(map(len, self.pieces))
+        self.lengths = {i: len(piece) for piece, (_, i) in self.pieces.items()}
+        self.longest = max(self.lengths.values())
         #: Every ending of a piece; those that are no piece themselves score nothing.
         self.endings = {piece[i:]: (-math.inf, -1) for piece in self.pieces
                         for i in range(len(piece))} | self.pieces
@@ -127,12 +130,66 @@ class PieceEncoder:
             return bytes(ids + self.known[stretch[start:]])
         return np.fromiter(self.stream(stretch), "<u4").tobytes()
 
+    def sorted_ids(self, stretches: list[str]) -> Iterator[bytes]:
+        """The ids of each of the sorted ``stretches``, the same as ``stretch_ids`` gives.
+
+        What was found for the characters that a stretch shares with the one before is kept.
+        """
+        ending, unknown, joined = self.endings.get, self.unknown, self.joined
+        # For every boundary: the best score up to it, the same but 0 where no piece
+        # crosses it, and the last piece (-1: a character without one).
+        totals, best, last, before = [0.0], [0.0], [-1], ""
+        for text in stretches:
+            same = 0
+            for a, b in zip(before, text):
+                if a != b:
+                    break
+                same += 1
+            del totals[same + 1:], best[same:], last[same + 1:]
+            best.append(totals[same])
+            for end in range(same + 1, len(text) + 1):
+                if text[end - 2:end] not in joined:
+                    best[end - 1] = 0.0
+                score, piece = best[end - 1] + unknown, -1
+                for start in range(end - 1, -1, -1):
+                    found = ending(text[start:end])
+                    if found is None:
+                        break
+                    total = best[start] + found[0]
+                    if total >= score:
+                        score, piece = total, found[1]
+                totals.append(score)
+                best.append(score)
+                last.append(piece)
+            before, at, ids = text, len(text), []
+            while at:
+                piece = last[at]
+                if piece >= 0:
+                    ids.append(piece)
+                    at -= self.lengths[piece]
+                else:
+                    at -= 1
+                    ids += [self.bytes[b] for b in reversed(text[at].encode("utf-8", "surrogatepass"))]
+            yield struct.pack(f"<{len(ids)}I", *reversed(ids))
+
+    def learn(self, stretches: set[str]) -> None:
+        """Remember the ids of all short ``stretches``, as far as there is room."""
+        known = self.known
+        short = [s for s in stretches if len(s) <= known.longest]
+        new = [s for s in short if s not in known]
+        if len(known) + len(new) > known.most:
+            known.clear()
+            new = short
+        new = sorted(new)[:known.most]
+        known.update(zip(new, self.sorted_ids(new)))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text; a text starts with a space of its own, an
         empty text has none."""
-        for text in texts:
-            parts = self.stretch.findall(SPACE + text.replace(" ", SPACE)) if text else []
-            yield b"".join(map(self.known.__getitem__, parts))
+        parts = [self.stretch.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        self.learn(set().union(*parts))
+        for own in parts:
+            yield b"".join(map(self.known.__getitem__, own))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` was given, if it has no ``SPACE`` itself."""

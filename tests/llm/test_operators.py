@@ -174,6 +174,25 @@ def test_pieces(odd_documents, no_documents):
         ids = np.frombuffer(next(encoder.encode([text])), "<u4").tolist()
         assert ids == list(encoder.stream(unigram_pieces.SPACE + text)) and encoder.decode(ids) == text
     assert max(map(len, encoder.known)) <= 64
+    # Made-up words with shared beginnings are searched together, and no character they share twice.
+    words = {"".join(rng.choice("aet.&é日🎉") for _ in range(rng.randrange(1, 9))) for _ in range(3000)}
+    words |= {"to.&&&", "to.&&&&", "to.", "to"}
+    looked_up, fresh = [], unigram_pieces.PieceEncoder(path)
+
+    class Counted(dict):
+        def get(self, text):
+            looked_up.append(text)
+            return super().get(text)
+
+    fresh.endings = Counted(fresh.endings)
+    ids = np.frombuffer(next(fresh.encode([" ".join(sorted(words))])), "<u4").tolist()
+    together = len(looked_up)
+    alone = b"".join(fresh.stretch_ids(unigram_pieces.SPACE + w) for w in sorted(words))
+    assert ids == np.frombuffer(alone, "<u4").tolist()
+    looked_up.clear()
+    for word in words:
+        list(fresh.stream(unigram_pieces.SPACE + word))
+    assert together < len(looked_up) / 2
     own = SentencePieceProcessor(model_file=path)
     for text in ("The river runs over the stones.", "There is a small house near the water.",
                  "We read the whole book in one day, and then we talked about it."):
