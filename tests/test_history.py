@@ -220,6 +220,10 @@ def test_large_tables_are_dealt_over_more_tasks(spark):
     assert hist_ops.deal_by_key(df, ["id"], 10 * few * hist_ops.TASK_ROWS).rdd.getNumPartitions() > 10 * few
 
 
+def test_partitions_of_large_tables_are_not_joined(spark):
+    assert hist_ops.deal_by_key(spark.range(10), ["id"], 3 * hist_ops.TASK_ROWS).rdd.getNumPartitions() > 3
+
+
 def test_both_deliveries_are_dealt_and_sorted_once(spark, sf001):
     plan = _plan(history.unified_history(spark, sf001))
     assert len(re.findall(r"Exchange hashpartitioning\(element#\d+L, fixture#", plan)) == 1
