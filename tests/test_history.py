@@ -224,6 +224,19 @@ def test_partitions_of_large_tables_are_not_joined(spark):
     assert hist_ops.deal_by_key(spark.range(10), ["id"], 3 * hist_ops.TASK_ROWS).rdd.getNumPartitions() > 3
 
 
+def test_window_start_compares_rounds_not_matches(spark, monkeypatch):
+    # Made-up matches: 20 players, rounds 1 to 6, and a correction that moves the only early match of round 3.
+    rows = [(e, r, r, f"2026-01-{10 + r}T15:00:00Z", 1) for e in range(20) for r in range(1, 7)]
+    rows += [(99, 7, 3, "2026-01-02T15:00:00Z", 1), (99, 7, 1, "2026-01-02T15:00:00Z", 2)]
+    df = spark.createDataFrame([(1, "s", *row) for row in rows], "league_id long, season string, element long, "
+                               "fixture long, round int, kickoff_time string, fetched_at int")
+    compared, last_rounds = [], hist_ops.last_rounds
+    monkeypatch.setattr(hist_ops, "last_rounds", lambda h, *args: compared.append(h.count()) or last_rounds(h, *args))
+    (got,) = hist_ops.window_start_date(df, 4).collect()
+    assert (got.league_id, got.season, str(got.min_date)) == (1, "s", "2026-01-13")
+    assert compared == [6]
+
+
 def test_both_deliveries_are_dealt_and_sorted_once(spark, sf001):
     plan = _plan(history.unified_history(spark, sf001))
     assert len(re.findall(r"Exchange hashpartitioning\(element#\d+L, fixture#", plan)) == 1
